@@ -54,3 +54,15 @@ def round_cents_half_even(price: Column) -> Column:
 
 def nan_to_null(col: Column) -> Column:
     return F.when(F.isnan(col), F.lit(None)).otherwise(col)
+
+
+def half_up_sql(num: str, den: str, scale: int, out: str, num_scale: int = 2, den_scale: int = 2) -> str:
+    """DuckDB text of num / den rounded half away from zero to ``scale``
+    decimals, computed in 128-bit integers (DuckDB divides decimals as
+    doubles).  ``num_scale`` and ``den_scale`` are the decimal scales of the
+    operands; NULL when den is 0 or NULL."""
+    a = f"CAST(ROUND(({num}) * {10 ** num_scale}) AS HUGEINT) * {10 ** (scale + den_scale)}"
+    b = f"CAST(ROUND(({den}) * {10 ** den_scale}) AS HUGEINT) * {10 ** num_scale}"
+    q = f"(sign({a}) * sign({b}) * ((2 * abs({a}) + abs({b})) // (2 * abs({b}))))"
+    unit = f"CAST('1e-{scale}' AS DECIMAL(38,{scale}))" if scale else "1"
+    return f"CASE WHEN ({den}) IS NULL OR ({den}) = 0 THEN NULL ELSE CAST(CAST({q} AS DECIMAL(38,0)) * {unit} AS {out}) END"

@@ -91,7 +91,8 @@ def slice_orders(orders: DataFrame, sliced: DataFrame, start: dt.date | None = N
     if end is not None:
         cond = cond & (F.col("full_date") <= F.lit(end))
     countries = sliced.select("country_name").distinct()
-    return orders.filter(cond).join(F.broadcast(countries), "country_name", "left_semi")
+    kept = orders.filter(cond).join(F.broadcast(countries), "country_name", "left_semi")
+    return kept.select(*orders.columns)
 
 
 def slice_kpis(sliced: DataFrame, orders: DataFrame) -> DataFrame:

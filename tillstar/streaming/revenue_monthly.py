@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from ..functions.numeric import money, money_ratio
 from ..operators.marts import RETURN, SALE
@@ -76,12 +77,12 @@ def recompute_months(spark: SparkSession, state_dir: str, months: list[str] | No
 
 def start_revenue_monthly(spark: SparkSession, source_dir: str, dim_date: DataFrame, table_dir: str,
                           checkpoint_dir: str, files_per_batch: int = 1,
-                          available_now: bool = True) -> StreamingQuery:
+                          available_now: bool = True, schema: StructType = FACT_SALES) -> StreamingQuery:
     """Start the query: fact files in ``source_dir`` update ``table_dir``
     (partitioned by ym).  The static calendar is broadcast into each batch."""
     calendar = F.broadcast(dim_date.select("date_key", "ym"))
     state_dir = f"{checkpoint_dir.rstrip('/')}/mart_state"
-    fact = spark.readStream.schema(FACT_SALES).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
+    fact = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         # The month set of one batch is bounded by the calendar, so it is
