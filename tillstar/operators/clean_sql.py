@@ -10,7 +10,7 @@ WITH n AS (
   SELECT trim(invoice, {_WS}) AS invoice, upper(trim(stock_code, {_WS})) AS stock_code,
          trim(description, {_WS}) AS description, quantity, invoice_date,
          CASE WHEN isnan(price) THEN NULL ELSE price END AS price,
-         CAST(CASE WHEN isnan(customer_id) THEN NULL ELSE customer_id END AS BIGINT) AS customer_id,
+         TRY_CAST(customer_id AS BIGINT) AS customer_id,
          COALESCE(trim(country, {_WS}), '') AS country, _source_sheet
   FROM invoice_lines
 ), c AS (
@@ -21,11 +21,11 @@ WITH n AS (
   FROM n
 ), d AS (SELECT DISTINCT * FROM c)
 SELECT invoice, stock_code, description, quantity, invoice_date,
-       CAST(CAST(CAST(round_even(price * 100, 0) AS BIGINT) AS DECIMAL(18,0)) * 0.01 AS DECIMAL(10,2)) AS price,
+       CAST(CAST(TRY_CAST(round_even(price * 100, 0) AS BIGINT) AS DECIMAL(18,0)) * 0.01 AS DECIMAL(10,2)) AS price,
        customer_id, country, _source_sheet, country_name, is_return
 FROM d
-WHERE quantity IS NOT NULL AND price IS NOT NULL AND invoice_date IS NOT NULL AND stock_code IS NOT NULL
-  AND price > 0 AND ((NOT is_return AND quantity > 0) OR (is_return AND quantity < 0))
+WHERE quantity IS NOT NULL AND price IS NOT NULL AND NOT isnan(price) AND invoice_date IS NOT NULL
+  AND stock_code IS NOT NULL AND price > 0 AND ((NOT is_return AND quantity > 0) OR (is_return AND quantity < 0))
 """
 
 

@@ -73,6 +73,6 @@ def with_global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank",
 def surrogate_keys(df: DataFrame, order: Sequence[Column], name: str,
                    offset: int | Column = 0) -> DataFrame:
     """Dense keys offset+1 ... offset+n in natural-key order, as int."""
-    ranked = with_global_rank(df, order, name="_rank")
+    ranked = with_global_rank(df, order, name="_surrogate_rank")
     off = offset if isinstance(offset, Column) else F.lit(offset)
-    return ranked.withColumn(name, (F.col("_rank") + off).cast("int")).drop("_rank")
+    return ranked.withColumn(name, (F.col("_surrogate_rank") + off).cast("int")).drop("_surrogate_rank")

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import io
+import sys
 import zipfile
 from collections.abc import Iterator
 from xml.etree.ElementTree import iterparse
@@ -20,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..schemas import RAW_LINES
+from ..session import ship_by_value
 
 # Sheet header -> column name of the raw lines.
 HEADERS = {
@@ -202,6 +204,7 @@ def _decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def read_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """Every sheet of every workbook (.xlsx or zipped) under ``folder`` as
     typed raw lines tagged with the sheet name."""
+    ship_by_value(sys.modules[__name__])
     files = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", True)
