@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..sources.tables import Star
-from .marts import SALE, with_calendar
+from .marts import sale, with_calendar
 
 QUANTILES = (0.2, 0.4, 0.6, 0.8)
 
@@ -20,7 +20,7 @@ def approx_customers_monthly(star: Star, rsd: float = 0.005) -> DataFrame:
     """Estimated distinct buying customers (guests as one) per ym."""
     lines = with_calendar(star, "ym")
     return lines.groupBy("ym").agg(
-        F.approx_count_distinct(F.when(SALE, F.col("customer_key")), rsd).cast("double").alias("customers_estimate")
+        F.approx_count_distinct(F.when(sale(), F.col("customer_key")), rsd).cast("double").alias("customers_estimate")
     )
 
 

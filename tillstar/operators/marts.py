@@ -22,24 +22,31 @@ from ..functions.numeric import money, money_ratio, rate, zero_if_null
 from ..rules import GUEST_KEY
 from ..sources.tables import Star
 
-SALE = F.col("is_return") == 0
-RETURN = F.col("is_return") == 1
+
+def sale() -> Column:
+    """True on sale lines."""
+    return F.col("is_return") == 0
+
+
+def returned() -> Column:
+    """True on return lines."""
+    return F.col("is_return") == 1
 
 
 def gross_sum() -> Column:
-    return money(zero_if_null(F.sum(F.when(SALE, F.col("gross_amount")))))
+    return money(zero_if_null(F.sum(F.when(sale(), F.col("gross_amount")))))
 
 
 def returns_sum() -> Column:
-    return money(zero_if_null(F.sum(F.when(RETURN, -F.col("gross_amount")))))
+    return money(zero_if_null(F.sum(F.when(returned(), -F.col("gross_amount")))))
 
 
 def units_sum() -> Column:
-    return zero_if_null(F.sum(F.when(SALE, F.col("quantity")))).cast("long")
+    return zero_if_null(F.sum(F.when(sale(), F.col("quantity")))).cast("long")
 
 
 def sale_orders() -> Column:
-    return F.count_distinct(F.when(SALE, F.col("invoice_no"))).cast("long")
+    return F.count_distinct(F.when(sale(), F.col("invoice_no"))).cast("long")
 
 
 def with_calendar(star: Star, *columns: str) -> DataFrame:
@@ -56,7 +63,7 @@ def revenue_monthly(star: Star) -> DataFrame:
         returns_sum().alias("returns_amount"),
         money(F.sum("gross_amount")).alias("net_revenue"),
         sale_orders().alias("orders"),
-        F.count_distinct(F.when(SALE, F.col("customer_key"))).cast("long").alias("customers"),
+        F.count_distinct(F.when(sale(), F.col("customer_key"))).cast("long").alias("customers"),
         units_sum().alias("units"),
     )
     return agg.withColumn("avg_order_value", money_ratio(F.col("gross_revenue"), F.col("orders")))
@@ -112,7 +119,7 @@ def customer_rfm(star: Star) -> DataFrame:
         F.max("invoice_ts").alias("last_ts"),
         sale_orders().alias("frequency"),
         gross_sum().alias("monetary"),
-        F.count_if(SALE).alias("sale_lines"),
+        F.count_if(sale()).alias("sale_lines"),
     )
     customers = star.dim_customer.select("customer_key", "customer_id", "country")
     matched = per_customer.join(customers, "customer_key", "inner")
@@ -138,7 +145,7 @@ def cohort_retention(star: Star) -> DataFrame:
     cohort never meets a hot group.
     """
     months = (
-        star.fact_sales.filter(SALE & (F.col("customer_key") != GUEST_KEY))
+        star.fact_sales.filter(sale() & (F.col("customer_key") != GUEST_KEY))
         .select("customer_key", F.trunc(F.to_date("invoice_ts"), "month").alias("month"))
         .distinct()
     )

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ..functions.numeric import money
 from ..sources.tables import Star
-from .marts import RETURN, SALE, sale_orders
+from .marts import returned, sale, sale_orders
 
 
 def daily_sales(star: Star) -> DataFrame:
@@ -30,9 +30,9 @@ def daily_sales(star: Star) -> DataFrame:
     rows before the product join; calendar and country are broadcast.
     """
     per_product = star.fact_sales.groupBy("date_key", "country_key", "product_key").agg(
-        F.sum(F.when(SALE, F.col("gross_amount"))).alias("rev"),
-        F.sum(F.when(RETURN, -F.col("gross_amount"))).alias("ret"),
-        F.sum(F.when(SALE, F.col("quantity"))).alias("qty"),
+        F.sum(F.when(sale(), F.col("gross_amount"))).alias("rev"),
+        F.sum(F.when(returned(), -F.col("gross_amount"))).alias("ret"),
+        F.sum(F.when(sale(), F.col("quantity"))).alias("qty"),
     )
     with_cat = per_product.join(star.dim_product.select("product_key", "category"), "product_key", "inner")
     cal = star.dim_date.select("date_key", "full_date", "ym")

@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from ..functions.numeric import money, money_ratio
-from ..operators.marts import RETURN, SALE
+from ..operators.marts import returned, sale
 from ..schemas import FACT_SALES
 
 MART_COLUMNS = (
@@ -38,12 +38,12 @@ def _state_paths(state_dir: str) -> dict[str, str]:
 def _write_batch_state(lines: DataFrame, state_dir: str, batch_id: int) -> None:
     paths = _state_paths(state_dir)
     sums = lines.groupBy("ym").agg(
-        F.sum(F.when(SALE, F.col("gross_amount"))).alias("gross"),
-        F.sum(F.when(RETURN, -F.col("gross_amount"))).alias("returns"),
+        F.sum(F.when(sale(), F.col("gross_amount"))).alias("gross"),
+        F.sum(F.when(returned(), -F.col("gross_amount"))).alias("returns"),
         F.sum("gross_amount").alias("net"),
-        F.sum(F.when(SALE, F.col("quantity"))).cast("long").alias("units"),
+        F.sum(F.when(sale(), F.col("quantity"))).cast("long").alias("units"),
     )
-    sales = lines.filter(SALE)
+    sales = lines.filter(sale())
     orders = sales.select("ym", "invoice_no").distinct()
     custs = sales.select("ym", "customer_key").distinct()
     for name, df in (("sums", sums), ("orders", orders), ("customers", custs)):
