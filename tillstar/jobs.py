@@ -17,7 +17,7 @@ from .operators import approx, customers, geography, kpi, marts, products, quali
 from .operators.clean import clean_sales as _clean_sales
 from .operators.dimensions import dim_country, dim_customer, dim_date, dim_product
 from .plans import reports, star as star_plans, variants, warehouse
-from .session import scratch_path
+from .session import scratch_path, spread
 from .sources import files, jdbc, workbooks
 from .sources.tables import Star, read_star, read_table
 
@@ -25,11 +25,11 @@ DERBY_DRIVER = "org.apache.derby.jdbc.EmbeddedDriver"
 
 
 def _raw(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "invoice_lines")
+    return spread(read_table(spark, folder, "invoice_lines"))
 
 
 def _stg(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "stg_invoice_lines")
+    return spread(read_table(spark, folder, "stg_invoice_lines"))
 
 
 def _star(spark: SparkSession, folder: str) -> Star:
@@ -70,7 +70,7 @@ def build_dim_customer(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_star(spark: SparkSession, folder: str) -> DataFrame:
     """Clean the raw lines, store the star and return its fact."""
-    built = star_plans.build_star(_raw(spark, folder), scratch_path(spark, "star"))
+    built = star_plans.build_star(_raw(spark, folder), scratch_path(spark, "star"), keep_clean_lines=False)
     return built.star.fact_sales
 
 
