@@ -13,6 +13,7 @@ from .oracle import diff
 
 CASES = {
     "clean_sales": (jobs.clean_sales, clean_sql.CLEAN_SALES_SQL),
+    "clean_report": (jobs.clean_report, clean_sql.CLEAN_REPORT_SQL),
     "build_dim_date": (jobs.build_dim_date, clean_sql.BUILD_DIM_DATE_SQL),
     "build_dim_country": (jobs.build_dim_country, clean_sql.BUILD_DIM_COUNTRY_SQL),
     "build_dim_product": (jobs.build_dim_product, clean_sql.BUILD_DIM_PRODUCT_SQL),
@@ -75,7 +76,7 @@ def test_matches_reference_sql(spark, sf001, duck_sf001, name):
 
 
 ODD_CASES = (
-    "clean_sales", "build_dim_product", "build_dim_customer", "clean_staging", "dim_product_from_staging",
+    "clean_sales", "clean_report", "build_dim_product", "build_dim_customer", "clean_staging", "dim_product_from_staging",
     "revenue_monthly", "customer_rfm", "kpi_summary", "abc_products", "rfm_scores", "monetary_quintiles",
     "daily_sales", "cohort_matrix",
 )

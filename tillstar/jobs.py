@@ -48,6 +48,13 @@ def clean_sales(spark: SparkSession, folder: str) -> DataFrame:
     return _clean_sales(_raw(spark, folder))
 
 
+def clean_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaning report: lines in, duplicates removed, lines kept and dropped."""
+    from .operators.clean import clean_audit
+
+    return clean_audit(_raw(spark, folder))
+
+
 def build_dim_date(spark: SparkSession, folder: str) -> DataFrame:
     """Calendar dimension over the clean lines."""
     return dim_date(_clean_sales(_raw(spark, folder)))

@@ -5,8 +5,8 @@ from ..functions.text import WHITESPACE
 
 _WS = "'" + WHITESPACE + "'"
 
-CLEAN_SALES_SQL = f"""
-WITH n AS (
+NORMALISED_LINES_CTE = f"""
+n AS (
   SELECT trim(invoice, {_WS}) AS invoice, upper(trim(stock_code, {_WS})) AS stock_code,
          trim(description, {_WS}) AS description, quantity, invoice_date,
          CASE WHEN isnan(price) THEN NULL ELSE price END AS price,
@@ -19,7 +19,10 @@ WITH n AS (
                          WHEN '' THEN 'Unknown' ELSE country END AS country_name,
          COALESCE(upper(invoice) LIKE 'C%', false) AS is_return
   FROM n
-), d AS (SELECT DISTINCT * FROM c)
+), d AS (SELECT DISTINCT * FROM c)"""
+
+CLEAN_SALES_SQL = f"""
+WITH {NORMALISED_LINES_CTE}
 SELECT invoice, stock_code, description, quantity, invoice_date,
        CAST(CAST(TRY_CAST(round_even(price * 100, 0) AS BIGINT) AS DECIMAL(18,0)) * 0.01 AS DECIMAL(10,2)) AS price,
        customer_id, country, _source_sheet, country_name, is_return
@@ -42,6 +45,16 @@ FROM (SELECT CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS d
 """
 
 
+CLEAN_REPORT_SQL = f"""
+WITH {NORMALISED_LINES_CTE},
+k AS (SELECT COUNT(*) AS rows_kept FROM ({CLEAN_SALES_SQL}) x),
+t AS (SELECT COUNT(*) AS rows_in FROM invoice_lines),
+u AS (SELECT COUNT(*) AS after_dedup FROM d)
+SELECT rows_in, rows_in - after_dedup AS duplicates_removed, rows_kept, rows_in - rows_kept AS rows_dropped,
+       CASE WHEN rows_in = 0 THEN 0.0 ELSE CAST(rows_in - rows_kept AS DOUBLE) / rows_in END AS dropped_share
+FROM t CROSS JOIN k CROSS JOIN u
+"""
+
 BUILD_DIM_DATE_SQL = calendar_sql(
     f"SELECT CAST(MIN(invoice_date) AS DATE) AS lo, CAST(MAX(invoice_date) AS DATE) AS hi FROM ({CLEAN_SALES_SQL}) c"
 )

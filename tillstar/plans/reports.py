@@ -17,6 +17,11 @@ from ..operators import customers, geography, kpi, marts, products
 from ..sources.files import write_csv_table, write_json_record
 from ..sources.tables import Star
 
+# Tables with one row per customer or product grow with the business; they
+# are written as several part files (each with header and mark) instead of
+# being funnelled through one task.
+GROWING_TABLES = frozenset({"abc_products", "customer_rfm"})
+
 REPORT_TABLES = (
     "kpi_summary", "revenue_monthly", "seasonality_by_month", "seasonality_by_dow", "abc_summary",
     "abc_products", "top20_products", "revenue_by_category", "top15_countries", "revenue_by_region",
@@ -69,7 +74,10 @@ def analytics_reports(spark: SparkSession, star: Star, out_dir: str) -> DataFram
         write_json_record(tables.pop("_kpi_record"), f"{out_dir}/kpi_summary.json")
         for name in REPORT_TABLES:
             obs = Observation(f"rows_{name}")
-            write_csv_table(tables[name].observe(obs, F.count(F.lit(1)).alias("rows")), f"{out_dir}/{name}.csv")
+            write_csv_table(
+                tables[name].observe(obs, F.count(F.lit(1)).alias("rows")), f"{out_dir}/{name}.csv",
+                single_file=name not in GROWING_TABLES,
+            )
             counts.append((name, int(obs.get["rows"])))
     finally:
         for df in keep:
