@@ -82,8 +82,9 @@ def build_star(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sample_per_source(spark: SparkSession, folder: str, n: int = 1000) -> DataFrame:
-    """The first ``n`` raw lines of each source sheet."""
-    return workbooks.sample_per_source(_raw(spark, folder), n)
+    """The first ``n`` raw lines of each source sheet, in stored order (so
+    rows are numbered on the scan itself, before any redistribution)."""
+    return workbooks.sample_per_source(read_table(spark, folder, "invoice_lines"), n)
 
 
 def extract_raw_snapshot(spark: SparkSession, folder: str, force: bool = False) -> DataFrame:
