@@ -66,6 +66,10 @@ CASES = {
     "reconcile_counts": (jobs.reconcile_counts, quality_sql.RECONCILE_COUNTS_SQL),
     "publish_marts": (jobs.publish_marts, quality_sql.PUBLISH_MARTS_SQL),
     "jdbc_round_trip": (jobs.jdbc_round_trip, quality_sql.JDBC_ROUND_TRIP_SQL),
+    "check_constraints": (jobs.check_constraints, quality_sql.CHECK_CONSTRAINTS_SQL),
+    "extract_raw_snapshot": (jobs.extract_raw_snapshot, quality_sql.RAW_SNAPSHOT_SQL),
+    "refresh_warehouse": (jobs.refresh_warehouse, quality_sql.REFRESH_WAREHOUSE_SQL),
+    "analytics_reports": (jobs.analytics_reports, quality_sql.ANALYTICS_REPORTS_SQL),
 }
 
 
