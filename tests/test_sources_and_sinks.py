@@ -160,3 +160,15 @@ def test_profile_counts(spark):
     assert (p.distinct_invoices, p.distinct_stock_codes, p.sample_rows_limit) == (3, 2, 5)
     assert p.columns[0] == "invoice" and p.price_max == 2.5
     assert Decimal(str(p.price_min)) == Decimal("2.5")
+
+
+def test_workbook_row_numbers_follow_each_sheet(spark, workdir):
+    header = ["Invoice", "StockCode", "Description", "Quantity", "InvoiceDate", "Price", "Customer ID", "Country"]
+    rows = [[str(i), "10001", "RED BAG", 1, 44927.5, 1.5, 12345, "France"] for i in range(5)]
+    book = _workbook({"Only": [header] + rows})
+    os.makedirs(os.path.join(workdir, "b"))
+    open(os.path.join(workdir, "b", "x.xlsx"), "wb").write(book)
+    out = read_workbooks(spark, os.path.join(workdir, "b"), row_numbers=True)
+    assert sorted((r.invoice, r._row_number) for r in out.collect()) == [(str(i), i + 1) for i in range(5)]
+    first = sample_per_source(out, 2, order_col="_row_number")
+    assert sorted(r.invoice for r in first.collect()) == ["0", "1"]

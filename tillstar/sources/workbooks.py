@@ -19,6 +19,7 @@ from xml.etree.ElementTree import iterparse
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..schemas import RAW_LINES
 from ..session import ship_by_value
@@ -135,7 +136,7 @@ def _as_timestamp(v, date1904: bool):
         return None
 
 
-def _convert(rows: list[dict], sheet: str, date1904: bool) -> pd.DataFrame:
+def _convert(rows: list[dict], sheet: str, date1904: bool, first_row: int) -> pd.DataFrame:
     cols = {c: [r.get(c) for r in rows] for c in HEADERS.values()}
     out = pd.DataFrame({
         "invoice": [_as_text(v) for v in cols["invoice"]],
@@ -149,6 +150,7 @@ def _convert(rows: list[dict], sheet: str, date1904: bool) -> pd.DataFrame:
         "customer_id": pd.array([_as_number(v) for v in cols["customer_id"]], dtype="Float64"),
         "country": [_as_text(v) for v in cols["country"]],
         "_source_sheet": sheet,
+        "_row_number": pd.array(range(first_row, first_row + len(rows)), dtype="Int64"),
     })
     return out
 
@@ -157,6 +159,7 @@ def _sheet_batches(zf: zipfile.ZipFile, part: str, sheet: str, strings: list[str
                    date1904: bool) -> Iterator[pd.DataFrame]:
     header: dict[int, str] | None = None
     rows: list[dict] = []
+    done = 0
     with zf.open(part) as fh:
         for _, el in iterparse(fh):
             if el.tag != _NS + "row":
@@ -174,10 +177,11 @@ def _sheet_batches(zf: zipfile.ZipFile, part: str, sheet: str, strings: list[str
                 continue
             rows.append(row)
             if len(rows) >= BATCH_ROWS:
-                yield _convert(rows, sheet, date1904)
+                yield _convert(rows, sheet, date1904, done + 1)
+                done += len(rows)
                 rows = []
     if rows:
-        yield _convert(rows, sheet, date1904)
+        yield _convert(rows, sheet, date1904, done + 1)
 
 
 def _workbook_batches(data: bytes) -> Iterator[pd.DataFrame]:
@@ -201,9 +205,11 @@ def _decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield from _workbook_batches(bytes(content))
 
 
-def read_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+def read_workbooks(spark: SparkSession, folder: str, row_numbers: bool = False) -> DataFrame:
     """Every sheet of every workbook (.xlsx or zipped) under ``folder`` as
-    typed raw lines tagged with the sheet name."""
+    typed raw lines tagged with the sheet name.  With ``row_numbers`` each
+    line also carries ``_row_number``, its 1-based position among the data
+    rows of its sheet (what ``sample_per_source`` orders by)."""
     ship_by_value(sys.modules[__name__])
     files = (
         spark.read.format("binaryFile")
@@ -212,7 +218,9 @@ def read_workbooks(spark: SparkSession, folder: str) -> DataFrame:
         .filter(F.lower("path").endswith(".xlsx") | F.lower("path").endswith(".zip"))
         .select("content")
     )
-    return files.mapInPandas(_decode, schema=RAW_LINES)
+    schema = T.StructType(RAW_LINES.fields + [T.StructField("_row_number", T.LongType())])
+    lines = files.mapInPandas(_decode, schema=schema)
+    return lines if row_numbers else lines.drop("_row_number")
 
 
 def sample_per_source(raw: DataFrame, n: int, order_col: str | None = None) -> DataFrame:
