@@ -121,3 +121,19 @@ SELECT -1, NULL, 1, 'Unknown', NULL, NULL, 0
 
 
 BUILD_DIM_CUSTOMER_SQL = customer_dimension_sql(CLEAN_SALES_SQL, "customer_id", "invoice_date", "invoice")
+
+# The fact of the canonical star; sales_key values are open, so the
+# reference leaves them NULL and comparisons skip that column.
+CANONICAL_FACT_SQL = f"""
+WITH c AS ({CLEAN_SALES_SQL}),
+p AS ({BUILD_DIM_PRODUCT_SQL}),
+k AS ({BUILD_DIM_COUNTRY_SQL}),
+u AS ({BUILD_DIM_CUSTOMER_SQL})
+SELECT CAST(NULL AS BIGINT) AS sales_key, CAST(strftime(c.invoice_date, '%Y%m%d') AS INTEGER) AS date_key,
+       COALESCE(u.customer_key, -1) AS customer_key, p.product_key, k.country_key,
+       COALESCE(c.invoice, '<NA>') AS invoice_no, c.invoice_date AS invoice_ts, c.quantity,
+       c.price AS unit_price, CAST(c.quantity * c.price AS DECIMAL(12,2)) AS gross_amount,
+       CASE WHEN c.is_return THEN 1 ELSE 0 END AS is_return
+FROM c JOIN p ON c.stock_code = p.stock_code JOIN k ON c.country_name = k.country_name
+LEFT JOIN u ON c.customer_id = u.customer_id
+"""

@@ -68,3 +68,18 @@ STAGING_DIM_COUNTRY_SQL = f"""
 SELECT CAST(ROW_NUMBER() OVER (ORDER BY country_name) AS INTEGER) AS country_key, country_name, {REGION_SQL} AS region
 FROM (SELECT DISTINCT country_name FROM ({CLEAN_STAGING_SQL}) c) n
 """
+
+# The fact of the staging-profile star; sales_key values are open.
+STAGING_FACT_SQL = f"""
+WITH c AS ({CLEAN_STAGING_SQL}),
+p AS ({DIM_PRODUCT_FROM_STAGING_SQL}),
+k AS ({STAGING_DIM_COUNTRY_SQL}),
+u AS ({DIM_CUSTOMER_FROM_STAGING_SQL})
+SELECT CAST(NULL AS BIGINT) AS sales_key, CAST(strftime(c.invoice_ts, '%Y%m%d') AS INTEGER) AS date_key,
+       COALESCE(u.customer_key, -1) AS customer_key, p.product_key, k.country_key, c.invoice_no,
+       c.invoice_ts, CAST(c.quantity AS INTEGER) AS quantity,
+       CAST(round(c.unit_price, 2) AS DECIMAL(10,2)) AS unit_price,
+       CAST(round(c.quantity * c.unit_price, 2) AS DECIMAL(12,2)) AS gross_amount, c.is_return
+FROM c JOIN p ON c.stock_code = p.stock_code JOIN k ON c.country_name = k.country_name
+LEFT JOIN u ON c.customer_id = u.customer_id
+"""
