@@ -66,7 +66,9 @@ def spread(df):
     than there are task slots (a few large row groups), so per-row work
     before the first shuffle runs in parallel.  Inputs that already arrive in
     enough splits are returned unchanged, with no extra shuffle."""
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= slots:
+    try:
+        slots = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect) plan as given
         return df
-    return df.repartition(slots)
+    return df if splits >= slots else df.repartition(slots)
