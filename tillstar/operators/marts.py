@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from ..functions.numeric import money, money_ratio, rate, zero_if_null
 from ..rules import GUEST_KEY
+from ..session import checkpoint_root
 from ..sources.tables import Star
 
 
@@ -113,8 +114,11 @@ def customer_rfm(star: Star) -> DataFrame:
     Lines are aggregated per customer first; the global last timestamp is
     the maximum of the per-customer maxima of the customers that match the
     dimension, so guests (the hottest key) never enter a customer-keyed join
-    as raw lines.
+    as raw lines.  The per-customer table feeds both the rows and that
+    maximum, so it is frozen with a checkpoint (customer-sized, written to
+    the checkpoint folder) and the fact is scanned once.
     """
+    checkpoint_root(star.fact_sales.sparkSession)
     per_customer = star.fact_sales.groupBy("customer_key").agg(
         F.max("invoice_ts").alias("last_ts"),
         sale_orders().alias("frequency"),
@@ -122,7 +126,7 @@ def customer_rfm(star: Star) -> DataFrame:
         F.count_if(sale()).alias("sale_lines"),
     )
     customers = star.dim_customer.select("customer_key", "customer_id", "country")
-    matched = per_customer.join(customers, "customer_key", "inner")
+    matched = per_customer.join(customers, "customer_key", "inner").checkpoint()
     overall = matched.agg(F.max("last_ts").alias("fact_last_ts"))
     rfm = matched.filter((F.col("customer_key") != GUEST_KEY) & (F.col("sale_lines") > 0)).crossJoin(
         F.broadcast(overall)
