@@ -67,3 +67,21 @@ def test_monthly_totals_add_up_to_kpis(spark, sf001):
     assert sum(r.revenue for r in marts.country_sales(s).collect()) == k.gross_revenue
     assert k.net_revenue == k.gross_revenue - k.returns_amount and k.months == len(monthly)
     assert Decimal(0) <= k.returns_rate
+
+
+def test_results_do_not_depend_on_partition_count(spark, sf001):
+    key = "spark.sql.shuffle.partitions"
+    old = spark.conf.get(key)
+    results = []
+    try:
+        for n in ("3", "17"):
+            spark.conf.set(key, n)
+            results.append([
+                sorted(jobs.revenue_monthly(spark, sf001).collect()),
+                sorted(jobs.abc_products(spark, sf001).collect()),
+                sorted(jobs.rfm_scores(spark, sf001).collect()),
+                sorted(jobs.build_dim_product(spark, sf001).collect()),
+            ])
+    finally:
+        spark.conf.set(key, old)
+    assert results[0] == results[1]
