@@ -4,6 +4,8 @@ rounds; the final tables equal the batch results (rows are made up)."""
 import os
 import shutil
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from tillstar.operators import clean, marts
@@ -38,7 +40,8 @@ def test_clean_stream_drops_duplicates_across_batches(spark, workdir):
     assert sorted(got.collect()) == sorted(want.collect())
 
 
-def test_mart_stream_updates_late_months(spark, workdir):
+@pytest.mark.parametrize("epoch", [32, 2])
+def test_mart_stream_updates_late_months(spark, workdir, epoch):
     facts = [("2023-01-05", 1, 1, 1, "1", 2, 5.0), ("2023-02-05", -1, 1, 1, "2", 1, 7.0),
              ("2023-01-20", 2, 1, 1, "3", 1, 3.0), ("2023-02-06", 1, 1, 1, "C4", -1, 5.0),
              ("2023-01-21", 2, 1, 1, "3", 4, 1.5)]
@@ -56,7 +59,8 @@ def test_mart_stream_updates_late_months(spark, workdir):
     src, table, ckpt = f"{workdir}/in", f"{workdir}/mart", f"{workdir}/ckpt"
 
     def run():
-        return start_revenue_monthly(spark, src, star.dim_date, table, ckpt, schema=star.fact_sales.schema)
+        return start_revenue_monthly(spark, src, star.dim_date, table, ckpt, schema=star.fact_sales.schema,
+                                     batches_per_epoch=epoch)
 
     _rounds([renamed[:2], renamed[2:4], renamed[4:]], src, run)
     got = sorted(read_mart(spark, table).collect())
