@@ -85,3 +85,56 @@ def test_results_do_not_depend_on_partition_count(spark, sf001):
     finally:
         spark.conf.set(key, old)
     assert results[0] == results[1]
+
+
+def test_profile_equals_pandas(spark, sf001):
+    import pandas as pd
+
+    raw = pd.read_parquet(f"{sf001}/invoice_lines.parquet")
+    p = jobs.profile_raw(spark, sf001).first()
+    assert p.rows == len(raw) and p.columns == list(raw.columns)
+    assert dict(p.null_counts) == {c: int(raw[c].isna().sum()) for c in raw.columns}
+    assert p.full_duplicates == int(raw.duplicated(keep="first").sum())
+    assert (p.date_min, p.date_max) == (raw.invoice_date.min().to_pydatetime(), raw.invoice_date.max().to_pydatetime())
+    assert p.returns_rows == int(raw.invoice.str.startswith("C", na=False).sum())
+    assert p.missing_customer_rows == int(raw.customer_id.isna().sum())
+    q, pr = raw.quantity.dropna(), raw.price.dropna()
+    assert (p.quantity_min, p.quantity_max, p.quantity_le_zero) == (int(q.min()), int(q.max()), int((q <= 0).sum()))
+    assert (p.price_min, p.price_max, p.price_le_zero) == (float(pr.min()), float(pr.max()), int((pr <= 0).sum()))
+    assert p.distinct_invoices == raw.invoice.nunique(dropna=False)
+    assert p.distinct_stock_codes == raw.stock_code.nunique()
+    assert p.distinct_customers == raw.customer_id.nunique()
+    assert p.distinct_countries == raw.country.nunique()
+
+
+def test_staging_text_and_hash_equal_python(spark, sf001):
+    import datetime as dt
+    import hashlib
+    import math
+
+    import pandas as pd
+
+    def num(v):
+        if v is None or (isinstance(v, float) and math.isnan(v)):
+            return None
+        return repr(float(v))
+
+    raw = pd.read_parquet(f"{sf001}/invoice_lines.parquet").rename(columns={"_source_sheet": "sheet"})
+    want = {}
+    for r in raw.itertuples(index=False):
+        texts = [
+            r.invoice, r.stock_code, r.description,
+            None if pd.isna(r.quantity) else str(int(r.quantity)),
+            None if pd.isna(r.invoice_date) else r.invoice_date.strftime("%Y-%m-%d %H:%M:%S"),
+            num(r.price), num(r.customer_id), r.country,
+        ]
+        texts = [None if (t is None or (isinstance(t, float) and math.isnan(t))) else t for t in texts]
+        digest = hashlib.sha1("|".join(t or "" for t in texts).encode("utf-8")).hexdigest()
+        key = (tuple(texts), r.sheet, digest)
+        want[key] = want.get(key, 0) + 1
+    got = {}
+    for r in jobs.stage_rows(spark, sf001, loaded_at=dt.datetime(2024, 1, 1)).collect():
+        key = ((r.invoice, r.stock_code, r.description, r.quantity, r.invoice_date, r.price, r.customer_id,
+                r.country), r._source_sheet, r._row_hash)
+        got[key] = got.get(key, 0) + 1
+    assert got == want
