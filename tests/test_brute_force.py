@@ -4,6 +4,7 @@ computations over the collected inputs."""
 from decimal import Decimal
 
 import numpy as np
+import pytest
 
 from tillstar import jobs
 from tillstar.operators import kpi, marts
@@ -87,11 +88,13 @@ def test_results_do_not_depend_on_partition_count(spark, sf001):
     assert results[0] == results[1]
 
 
-def test_profile_equals_pandas(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_profile_equals_pandas(spark, request, folder):
     import pandas as pd
 
-    raw = pd.read_parquet(f"{sf001}/invoice_lines.parquet")
-    p = jobs.profile_raw(spark, sf001).first()
+    path = request.getfixturevalue(folder)
+    raw = pd.read_parquet(f"{path}/invoice_lines.parquet")
+    p = jobs.profile_raw(spark, path).first()
     assert p.rows == len(raw) and p.columns == list(raw.columns)
     assert dict(p.null_counts) == {c: int(raw[c].isna().sum()) for c in raw.columns}
     assert p.full_duplicates == int(raw.duplicated(keep="first").sum())
@@ -138,3 +141,20 @@ def test_staging_text_and_hash_equal_python(spark, sf001):
                 r.country), r._source_sheet, r._row_hash)
         got[key] = got.get(key, 0) + 1
     assert got == want
+
+
+def test_sample_equals_first_rows_per_sheet(spark, sf001):
+    import math
+
+    import pandas as pd
+
+    raw = pd.read_parquet(f"{sf001}/invoice_lines.parquet")
+    want = raw.groupby("_source_sheet", sort=False).head(1000)
+
+    def key(row):
+        return tuple("missing" if v is None or (isinstance(v, float) and math.isnan(v)) or v is pd.NaT else str(v)
+                     for v in row)
+
+    got = sorted(key(r) for r in jobs.sample_per_source(spark, sf001).collect())
+    exp = sorted(key(r) for r in want.itertuples(index=False))
+    assert got == exp
