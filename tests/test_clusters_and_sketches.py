@@ -50,8 +50,9 @@ def test_planted_clusters_are_recovered_and_named_by_monetary(spark):
     assert all(got[c] == names[truth[c]] for c in got)
 
 
-def test_clusters_are_a_fixed_point_and_profiles_add_up(spark, sf001):
-    s = read_star(spark, sf001)
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_clusters_are_a_fixed_point_and_profiles_add_up(spark, request, folder):
+    s = read_star(spark, request.getfixturevalue(folder))
     rfm = marts.customer_rfm(s)
     feats = customers.rfm_features(rfm)
     clusters = customers.rfm_clusters(customers.rfm_segments(customers.rfm_scores(rfm)), feats).cache()
