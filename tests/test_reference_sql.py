@@ -79,11 +79,7 @@ def test_matches_reference_sql(spark, sf001, duck_sf001, name):
     assert diff(job(spark, sf001), duck_sf001, sql) is None
 
 
-ODD_CASES = (
-    "clean_sales", "clean_report", "build_dim_product", "build_dim_customer", "clean_staging", "dim_product_from_staging",
-    "revenue_monthly", "customer_rfm", "kpi_summary", "abc_products", "rfm_scores", "monetary_quintiles",
-    "daily_sales", "cohort_matrix",
-)
+ODD_CASES = tuple(sorted(CASES))
 
 
 @pytest.mark.parametrize("name", ODD_CASES)
