@@ -4,11 +4,14 @@ each as ``<folder>/<name>.parquet``."""
 
 from __future__ import annotations
 
+import json
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import chat, exact_dedup, url_filter, vector_search
+from . import bpe, chat, exact_dedup, packing, url_filter, vector_search
 
 #: Verdict, host and path prefix of the url rules.
 URL_RULES = [
@@ -44,3 +47,25 @@ def chat_digests(turns: DataFrame) -> DataFrame:
         "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
         F.length(learnt).cast("long").alias("loss_chars"), F.sha2(learnt, 256).alias("loss_sha256"), "formatted_chars",
     )
+
+
+def tokenizer_file(name: str, folder: str | None = None) -> bytes:
+    """Contents of a tokenizer file in ``folder``, by default $TOKENIZER_DIR.
+    The driver reads it; tasks get it by broadcast."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as f:
+        return f.read()
+
+
+def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Token counts and digests of every document under the word vocabulary."""
+    return bpe.encode_texts(read_table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json").decode())
+
+
+def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document packed into sequences of 1,024 tokens."""
+    return pack_table(read_table(spark, folder, "documents"))
+
+
+def pack_table(docs: DataFrame) -> DataFrame:
+    special = {t["content"]: t["id"] for t in json.loads(tokenizer_file("byte_bpe_50k.json"))["added_tokens"]}
+    return packing.pack_documents(docs, tokenizer_file("byte_bpe_50k.tiktoken"), special)
