@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import bpe, chat, exact_dedup, packing, url_filter, vector_search
+from . import bpe, chat, exact_dedup, packing, toxicity, url_filter, vector_search
 
 #: Verdict, host and path prefix of the url rules.
 URL_RULES = [
@@ -69,3 +69,8 @@ def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
 def pack_table(docs: DataFrame) -> DataFrame:
     special = {t["content"]: t["id"] for t in json.loads(tokenizer_file("byte_bpe_50k.json"))["added_tokens"]}
     return packing.pack_documents(docs, tokenizer_file("byte_bpe_50k.tiktoken"), special)
+
+
+def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learnt from the labelled ones."""
+    return toxicity.toxicity(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
