@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import bpe, chat, exact_dedup, packing, toxicity, url_filter, vector_search
+from . import bpe, chat, exact_dedup, main_text, packing, toxicity, url_filter, vector_search
 
 #: Verdict, host and path prefix of the url rules.
 URL_RULES = [
@@ -74,3 +74,8 @@ def pack_table(docs: DataFrame) -> DataFrame:
 def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, learnt from the labelled ones."""
     return toxicity.toxicity(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def extract_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every page."""
+    return main_text.main_text(read_table(spark, folder, "pages"))
