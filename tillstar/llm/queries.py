@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import bpe, chat, exact_dedup, main_text, packing, toxicity, url_filter, vector_search
+from . import bpe, chat, exact_dedup, main_text, near_dedup, packing, toxicity, url_filter, vector_search
 
 #: Verdict, host and path prefix of the url rules.
 URL_RULES = [
@@ -79,3 +79,8 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def extract_main_text(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every page."""
     return main_text.main_text(read_table(spark, folder, "pages"))
+
+
+def find_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share three quarters of their shingles."""
+    return near_dedup.near_duplicates(read_table(spark, folder, "documents"))
