@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import bpe, chat, exact_dedup, main_text, near_dedup, packing, toxicity, url_filter, vector_search
+from . import bpe, chat, exact_dedup, main_text, near_dedup, packing, repeats, toxicity, url_filter, vector_search
 
 #: Verdict, host and path prefix of the url rules.
 URL_RULES = [
@@ -84,3 +84,8 @@ def extract_main_text(spark: SparkSession, folder: str) -> DataFrame:
 def find_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share three quarters of their shingles."""
     return near_dedup.near_duplicates(read_table(spark, folder, "documents"))
+
+
+def remove_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages that occur elsewhere."""
+    return repeats.without_repeats(read_table(spark, folder, "documents"))
