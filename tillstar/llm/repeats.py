@@ -64,7 +64,12 @@ def anchors(text: bytes, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray
 
 
 def scan(texts: DataFrame, width: int) -> DataFrame:
-    """All anchors: their key, a digest of their surroundings, and their place."""
+    """All anchors: their key, a digest of their surroundings, and their place.
+
+    Of equal surroundings in one batch, the first row stands for all ``n`` and
+    has ``spread`` 0.  The others are known to be repeated; their ``spread`` is
+    distinct, so that a passage which is everywhere does not meet in one task.
+    """
     def work(batches: Iterator[dict]) -> Iterator[dict]:
         for b in batches:
             rows = {c: [] for c in ("key", "around", "_id", "_text", "at", "first", "last")}
@@ -79,9 +84,16 @@ def scan(texts: DataFrame, width: int) -> DataFrame:
                     rows[c].append(np.full(len(at), v, np.int64))
                 for c, v in (("at", at), ("first", first), ("last", last)):
                     rows[c].append(v.astype(np.int32))
-            yield {c: np.concatenate(v) for c, v in rows.items()} if rows["key"] else rows
+            if not rows["key"]:
+                continue
+            rows = {c: np.concatenate(v) for c, v in rows.items()}
+            _, head, count = np.unique(rows["key"] ^ mixed(rows["around"].view(np.uint64)).view(np.int64),
+                                       return_index=True, return_counts=True)
+            n, spread = np.full(len(rows["key"]), 2), np.arange(1, len(rows["key"]) + 1)
+            n[head], spread[head] = count, 0
+            yield rows | {"n": n.astype(np.int32), "spread": spread.astype(np.int32)}
 
-    return map_rows(texts, work, "key long, around long, _id long, _text long, at int, first int, last int")
+    return map_rows(texts, work, "key long, around long, _id long, _text long, at int, first int, last int, n int, spread int")
 
 
 def repeated_starts(at: np.ndarray, first: np.ndarray, last: np.ndarray, parts: list[bytes], width: int) -> np.ndarray:
@@ -178,10 +190,10 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     texts = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("text"))
     # Rows are told apart by id and text, so null or repeated ids do no harm.
     keyed = texts.select(F.coalesce("_id", F.lit(-1)).alias("_id"), F.xxhash64("_id", "text").alias("_text"), "text")
-    per_key, per_around = Window.partitionBy("key"), Window.partitionBy("key", "around")
-    found = scan(keyed, width).repartition("key").select(
-        "*", F.count(F.lit(1)).over(per_around).alias("same"), F.row_number().over(per_around.orderBy(*DOCUMENT, "at")).alias("nth"))
-    found = frozen(found.withColumn("all", F.count(F.lit(1)).over(per_key)).where(F.col("all") > 1))
+    per_key, per_around = Window.partitionBy("key", "spread"), Window.partitionBy("key", "spread", "around")
+    found = scan(keyed, width).repartition("key", "spread").select(
+        "*", F.sum("n").over(per_around).alias("same"), F.row_number().over(per_around.orderBy(*DOCUMENT, "at")).alias("nth"))
+    found = frozen(found.withColumn("all", F.sum("n").over(per_key)).where(F.col("all") > 1).drop("around", "n", "spread"))
     asked = found.where((F.col("all") > F.col("same")) & (F.col("nth") == 1)).groupBy(*DOCUMENT).agg(
         F.collect_list(F.struct("key", "at", "first", "last", (F.col("same") == 1).alias("lone"))).alias("asked"))
 
