@@ -87,9 +87,10 @@ def sample_per_source(spark: SparkSession, folder: str, n: int = 1000) -> DataFr
     return workbooks.sample_per_source(read_table(spark, folder, "invoice_lines"), n)
 
 
-def extract_raw_snapshot(spark: SparkSession, folder: str, force: bool = False) -> DataFrame:
-    """Snapshot the raw lines once as Parquet, with the profile beside it."""
-    return extract_snapshot(_raw(spark, folder), scratch_path(spark, "raw_snapshot"), force)
+def extract_raw_snapshot(spark: SparkSession, folder: str, force: bool = False, location: str | None = None) -> DataFrame:
+    """Snapshot the raw lines once as Parquet, with the profile beside it.  A
+    snapshot that ``location`` already holds is kept unless ``force``."""
+    return extract_snapshot(_raw(spark, folder), location or scratch_path(spark, "raw_snapshot"), force)
 
 
 def extract_snapshot(raw: DataFrame, location: str, force: bool = False) -> DataFrame:
@@ -144,9 +145,11 @@ def compare_etl_variants(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- warehouse operations -----------------------------------------------------
 
-def refresh_warehouse(spark: SparkSession, folder: str, reload: bool = False, staging_on: bool = True) -> DataFrame:
-    """Idempotent rebuild of staging and the star; table row counts."""
-    return warehouse.refresh_warehouse(_raw(spark, folder), scratch_path(spark, "warehouse"), reload, staging_on)
+def refresh_warehouse(spark: SparkSession, folder: str, reload: bool = False, staging_on: bool = True,
+                      location: str | None = None) -> DataFrame:
+    """Idempotent rebuild of staging and the star; table row counts.  A fact
+    that ``location`` already holds is kept unless ``reload``."""
+    return warehouse.refresh_warehouse(_raw(spark, folder), location or scratch_path(spark, "warehouse"), reload, staging_on)
 
 
 def publish_marts(spark: SparkSession, folder: str) -> DataFrame:
@@ -407,21 +410,21 @@ def slice_domains(spark: SparkSession, folder: str) -> DataFrame:
 
 def slice_sales(spark: SparkSession, folder: str, start=None, end=None, regions=None, categories=None) -> DataFrame:
     """Daily sales inside the slice (default: everything)."""
-    return slices.slice_sales(slices.daily_sales(_star(spark, folder)), start, end, regions, categories)
+    return slices.slice_sales(slices.daily_sales(slices.within(_star(spark, folder), start, end, regions)), start, end, regions, categories)
 
 
 def slice_orders(spark: SparkSession, folder: str, start=None, end=None, regions=None, categories=None) -> DataFrame:
     """Daily orders inside the slice."""
     s = _star(spark, folder)
-    sliced = slices.slice_sales(slices.daily_sales(s), start, end, regions, categories)
-    return slices.slice_orders(slices.daily_orders(s), sliced, start, end)
+    sliced = slices.slice_sales(slices.daily_sales(slices.within(s, start, end, regions)), start, end, regions, categories)
+    return slices.slice_orders(slices.daily_orders(slices.within(s, start, end)), sliced, start, end)
 
 
 def slice_kpis(spark: SparkSession, folder: str, start=None, end=None, regions=None, categories=None) -> DataFrame:
     """Headline figures of the slice."""
     s = _star(spark, folder)
-    sliced = slices.slice_sales(slices.daily_sales(s), start, end, regions, categories)
-    return slices.slice_kpis(sliced, slices.slice_orders(slices.daily_orders(s), sliced, start, end))
+    sliced = slices.slice_sales(slices.daily_sales(slices.within(s, start, end, regions)), start, end, regions, categories)
+    return slices.slice_kpis(sliced, slices.slice_orders(slices.daily_orders(slices.within(s, start, end)), sliced, start, end))
 
 
 def slice_by_month(spark: SparkSession, folder: str, start=None, end=None, regions=None, categories=None) -> DataFrame:

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,11 +24,26 @@ from ..sources.tables import Star
 from .marts import returned, sale, sale_orders
 
 
+def within(star: Star, start: dt.date | None = None, end: dt.date | None = None,
+           regions: Sequence[str] | None = None) -> Star:
+    """The star with only the fact lines of a date range and of some regions,
+    so that daily tables of a slice read no more than the slice."""
+    fact = star.fact_sales
+    if start is not None:
+        fact = fact.where(F.col("date_key") >= int(f"{start:%Y%m%d}"))
+    if end is not None:
+        fact = fact.where(F.col("date_key") <= int(f"{end:%Y%m%d}"))
+    if regions is not None:
+        chosen = star.dim_country.where(F.col("region").isin(*regions) if regions else F.lit(False))
+        fact = fact.join(chosen.select("country_key"), "country_key", "left_semi").select(*fact.columns)
+    return replace(star, fact_sales=fact)
+
+
 def daily_sales(star: Star) -> DataFrame:
     """Revenue, returns and units per day, country, region and category.
 
     Lines are first summed per (day, country, product), which absorbs most
-    rows before the product join; calendar and country are broadcast.
+    rows before the product join; the calendar is broadcast.
     """
     per_product = star.fact_sales.groupBy("date_key", "country_key", "product_key").agg(
         F.sum(F.when(sale(), F.col("gross_amount"))).alias("rev"),
@@ -37,7 +53,7 @@ def daily_sales(star: Star) -> DataFrame:
     with_cat = per_product.join(star.dim_product.select("product_key", "category"), "product_key", "inner")
     cal = star.dim_date.select("date_key", "full_date", "ym")
     geo = star.dim_country.select("country_key", "country_name", "region")
-    joined = with_cat.join(F.broadcast(cal), "date_key", "inner").join(F.broadcast(geo), "country_key", "inner")
+    joined = with_cat.join(F.broadcast(cal), "date_key", "inner").join(geo, "country_key", "inner")
     return joined.groupBy("full_date", "ym", "country_name", "region", "category").agg(
         money(F.coalesce(F.sum("rev"), F.lit(0))).alias("revenue"),
         money(F.coalesce(F.sum("ret"), F.lit(0))).alias("returns_amount"),
@@ -49,7 +65,7 @@ def daily_orders(star: Star) -> DataFrame:
     """Sale orders per day and country (0 when the day has only returns)."""
     cal = star.dim_date.select("date_key", "full_date")
     geo = star.dim_country.select("country_key", "country_name")
-    lines = star.fact_sales.join(F.broadcast(cal), "date_key", "inner").join(F.broadcast(geo), "country_key", "inner")
+    lines = star.fact_sales.join(F.broadcast(cal), "date_key", "inner").join(geo, "country_key", "inner")
     return lines.groupBy("full_date", "country_name").agg(sale_orders().alias("orders"))
 
 
@@ -91,7 +107,7 @@ def slice_orders(orders: DataFrame, sliced: DataFrame, start: dt.date | None = N
     if end is not None:
         cond = cond & (F.col("full_date") <= F.lit(end))
     countries = sliced.select("country_name").distinct()
-    kept = orders.filter(cond).join(F.broadcast(countries), "country_name", "left_semi")
+    kept = orders.filter(cond).join(countries, "country_name", "left_semi")
     return kept.select(*orders.columns)
 
 

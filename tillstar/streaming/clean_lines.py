@@ -15,15 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..operators.clean import DEDUP_KEY, coerce_types, filter_valid, flag_returns, normalize_country, normalize_text
+from ..operators.clean import coerce_types, filter_valid, flag_returns, line_digest, normalize_country, normalize_text
 from ..schemas import CLEAN_LINES, RAW_LINES
 
 
 def clean_stream(raw: DataFrame) -> DataFrame:
     """Streaming version of the canonical cleaning (same rules, same output)."""
     df = flag_returns(coerce_types(normalize_country(normalize_text(raw))))
-    digest = F.sha2(F.to_json(F.struct(*[F.col(c) for c in DEDUP_KEY])), 256)
-    df = df.withColumn("_line_digest", digest).dropDuplicates(["_line_digest"]).drop("_line_digest")
+    df = df.withColumn("_line_digest", line_digest()).dropDuplicates(["_line_digest"]).drop("_line_digest")
     df = filter_valid(df)
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in CLEAN_LINES.fields])
 
