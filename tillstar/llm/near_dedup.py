@@ -94,14 +94,25 @@ def sketches(docs: DataFrame, words_per_shingle: int) -> DataFrame:
     return map_rows(docs, work, "_id long, n_shingles long, set_key binary, sketch binary")
 
 
+def keys_of(bands: np.ndarray) -> np.ndarray:
+    """Keys of the bands (four registers in 64 bits) of some documents."""
+    return mixed(bands + np.arange(1, bands.shape[1] + 1, dtype=np.uint64) * MIX).view(np.int64)
+
+
+def similar(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
+    """Whether two sets share at least ``percent`` of their union."""
+    if 100 * min(len(x), len(y)) < percent * max(len(x), len(y)):
+        return False
+    shared = len(np.intersect1d(x, y, assume_unique=True))
+    return 100 * shared >= percent * (len(x) + len(y) - shared)
+
+
 def band_keys(sketched: DataFrame) -> DataFrame:
     """One row (key, _id) for each band of each document."""
     def work(batches: Iterator[dict]) -> Iterator[dict]:
         for b in batches:
-            bands = BUCKETS // ROWS
-            packed = np.frombuffer(b"".join(b["sketch"]), np.uint64).reshape(-1, bands)
-            keys = mixed(packed + np.arange(1, bands + 1, dtype=np.uint64) * MIX)
-            yield {"key": keys.view(np.int64).ravel(), "_id": np.repeat(np.array(b["_id"], np.int64), bands)}
+            keys = keys_of(np.frombuffer(b"".join(b["sketch"]), np.uint64).reshape(len(b["_id"]), -1))
+            yield {"key": keys.ravel(), "_id": np.repeat(np.array(b["_id"], np.int64), BUCKETS // ROWS)}
 
     return map_rows(sketched.select("_id", "sketch"), work, "key long, _id long")
 
@@ -127,71 +138,100 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
     def work(batches: Iterator[dict]) -> Iterator[dict]:
         for p in batches:
-            linked = []
-            for x, y in zip(p["x"], p["y"]):
-                x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-                shared = len(np.intersect1d(x, y, assume_unique=True))
-                linked.append(100 * shared >= percent * (len(x) + len(y) - shared))
+            linked = [similar(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64), percent) for x, y in zip(p["x"], p["y"])]
             yield {c: np.array(p[c], np.int64)[np.array(linked, bool)] for c in "ab"}
 
     return map_rows(both.select("a", "b", "x", "y"), work, "a long, b long")
 
 
-def outsider_pairs(members: DataFrame, sketched: DataFrame, least: float, block: int = 1024) -> DataFrame:
-    """Likely pairs from different components that share a band.
+def groups_of(batches: Iterator[dict], keys: int) -> Iterator[list[tuple]]:
+    """Rows of sorted batches, gathered by their first ``keys`` columns."""
+    held: list[tuple] = []
+    for b in batches:
+        for row in zip(*b.values()):
+            if held and row[:keys] != held[0][:keys]:
+                yield held
+                held = []
+            held.append(row)
+    if held:
+        yield held
+
+
+GROUP = "key long, i int, j int, asks boolean, outer boolean, _id long, component long"
+
+
+def outsiders(members: DataFrame, sketched: DataFrame, least: float, block: int = 1024) -> DataFrame:
+    """Documents that may link two components of a band, with their band.
 
     ``members``: key, _id, component and main (the component of the band's
-    centre).  Documents outside the main component meet all others of the band,
-    in pairs of blocks of about ``block`` documents.
+    centre).  Documents outside the main component ask all others of the band,
+    in pairs of blocks of about ``block`` documents; those with a likely partner
+    in another component are returned.
     """
     outside = F.col("component") != F.col("main")
     sizes = members.groupBy("key").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("blocks"),
                                        F.ceil(F.sum(outside.cast("int")) / block).cast("int").alias("outer_blocks"))
-    rows = members.join(sizes.where("outer_blocks > 0"), "key").join(sketched.select("_id", "sketch"), "_id")
+    rows = members.withColumn("outer", outside).join(sizes.where("outer_blocks > 0"), "key")
     own = lambda n: F.pmod(F.xxhash64("_id"), F.col(n)).cast("int")
     each = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    columns = ["key", "_id", "component", "sketch"]
-    asked = rows.where(outside).select(*columns, F.lit(True).alias("asks"), own("outer_blocks").alias("i"), each("blocks").alias("j"))
-    there = rows.select(*columns, F.lit(False).alias("asks"), own("blocks").alias("j"), each("outer_blocks").alias("i"))
-    group = ["key", "i", "j"]
-    met = asked.unionByName(there).repartition(*group).sortWithinPartitions(*group)
+    asked = rows.where("outer").select("key", own("outer_blocks").alias("i"), each("blocks").alias("j"), F.lit(True).alias("asks"), "outer", "_id", "component")
+    there = rows.select("key", own("blocks").alias("j"), each("outer_blocks").alias("i"), F.lit(False).alias("asks"), "outer", "_id", "component")
+    met = asked.unionByName(there).join(sketched.select("_id", "sketch"), "_id")
 
-    def compare(ids, component, sketch, asks) -> tuple[np.ndarray, np.ndarray]:
-        found = [(np.empty(0, np.int64),) * 2]
-        rest = np.flatnonzero(~asks)
-        for q in np.flatnonzero(asks):
-            other = rest[component[rest] != component[q]]
-            other = other[estimate(sketch[other], sketch[q]) >= least]
-            found.append((np.minimum(ids[other], ids[q]), np.maximum(ids[other], ids[q])))
-        return tuple(np.concatenate(x) for x in zip(*found))
+    def work(batches: Iterator[dict]) -> Iterator[dict]:
+        for rows in groups_of(batches, 3):
+            _, _, _, asks, _, _, component, sketch = _columns(rows)
+            near = np.zeros(len(rows), bool)
+            there = np.flatnonzero(~asks)
+            for q in np.flatnonzero(asks):
+                found = there[component[there] != component[q]]
+                found = found[estimate(sketch[found], sketch[q]) >= least]
+                near[found] = True
+                near[q] = len(found) > 0
+            if near.any():
+                yield dict(zip(("key", "i", "j", "asks", "outer", "_id", "component"), zip(*[r[:7] for r, n in zip(rows, near) if n])))
+
+    return map_rows(_sorted_groups(met, "sketch"), work, GROUP)
+
+
+def outsider_links(candidates: DataFrame, sketched: DataFrame, sets: DataFrame, least: float, percent: int) -> DataFrame:
+    """Confirmed links (a, b) between components among ``candidates``.  Each
+    pair is compared in the first band that it shares, and a document asks no
+    further in a component that it has a link to."""
+    met = candidates.join(sketched.select("_id", "sketch"), "_id").join(sets, "_id")
 
     def work(batches: Iterator[dict]) -> Iterator[dict]:
-        held: list[tuple] = []  # rows of the last group, which may go on in the next batch
-        for b in _with_end(batches):
-            new = list(zip(b["key"], b["i"], b["j"], b["_id"], b["component"], b["sketch"], b["asks"])) if b else []
-            held += new
-            if not held:
-                continue
-            keys = [r[:3] for r in held]
-            edges = [i for i in range(1, len(held)) if keys[i] != keys[i - 1]] + [len(held)] * (b is None)
-            start, out = 0, []
-            for end in edges:
-                if end - start > 1:
-                    _, _, _, ids, component, sketch, asks = zip(*held[start:end])
-                    out.append(compare(np.array(ids), np.array(component),
-                                       np.frombuffer(b"".join(sketch), np.uint16).reshape(-1, BUCKETS), np.array(asks)))
-                start = end
-            held = held[start:]
-            if out:
-                a, c = (np.concatenate(x) for x in zip(*out))
-                yield {"a": a, "b": c}
-
-    return map_rows(met.select(*group, "_id", "component", "sketch", "asks"), work, "a long, b long").distinct()
-
-
-def _with_end(batches: Iterator[dict]) -> Iterator[dict | None]:
-    yield from batches
-    yield None
+        for rows in groups_of(batches, 3):
+            _, _, _, asks, outer, ids, component, sketch = _columns(rows)
+            items = [np.frombuffer(r[8], np.uint64) for r in rows]
+            bands = sketch.view(np.uint64)
+            band = int(np.argmax(keys_of(bands[:1])[0] == rows[0][0]))
+            there = np.flatnonzero(~asks)
+            links = []
+            for q in np.flatnonzero(asks):
+                found = there[(component[there] != component[q]) & (~outer[there] | (ids[there] > ids[q]))]
+                found = found[estimate(sketch[found], sketch[q]) >= least]
+                found = found[(bands[found] == bands[q]).argmax(1) == band] if len(found) else found
+                linked: set[int] = set()
+                for k in found:
+                    if component[k] not in linked and similar(items[q], items[k], percent):
+                        linked.add(component[k])
+                        links.append((ids[q], ids[k]))
+            if links:
+                yield dict(zip("ab", zip(*links)))
+
+    return map_rows(_sorted_groups(met, "sketch", "items"), work, "a long, b long")
+
+
+def _sorted_groups(met: DataFrame, *more: str) -> DataFrame:
+    group = ["key", "i", "j"]
+    return met.repartition(*group).sortWithinPartitions(*group).select(*group, "asks", "outer", "_id", "component", *more)
+
+
+def _columns(rows: list[tuple]) -> list[np.ndarray]:
+    """The first eight columns of a group; the last of them holds sketches."""
+    columns = [*zip(*[r[:8] for r in rows])]
+    return [*map(np.array, columns[:7]), np.frombuffer(b"".join(columns[7]), np.uint16).reshape(-1, BUCKETS)]
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words_per_shingle: int = 5,
@@ -226,15 +266,16 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     pairs = members.join(centres, "key").where("_id <> centre").select(
         F.least("_id", "centre").alias("a"), F.greatest("_id", "centre").alias("b")).distinct()
-    first = frozen(likely(pairs, distinct, least))
-    links = frozen(confirmed(first, _sets_of(first, texts, items), percent))
+    pairs = frozen(likely(pairs, distinct, least))
+    asked = pairs.select(F.explode(F.array("a", "b")).alias("_id"))
+    links = frozen(confirmed(pairs, _sets_of(asked, texts, items), percent))
     found = connected_components(links)
     component = F.coalesce("component", "_id")
     placed = members.select("key", "_id").join(found.withColumnRenamed("node", "_id"), "_id", "left").select("key", "_id", component.alias("component"))
     mains = centres.join(found, F.col("centre") == F.col("node"), "left").select("key", F.coalesce("component", "centre").alias("main"))
-    second = frozen(outsider_pairs(placed.join(mains, "key"), distinct, least).join(first, ["a", "b"], "left_anti"))
-    more = confirmed(second, _sets_of(second, texts, items), percent)
-    found = connected_components(links.unionByName(more))
+    left = frozen(outsiders(placed.join(mains, "key"), distinct, least))
+    more = outsider_links(left, distinct, _sets_of(left.select("_id"), texts, items), least, percent)
+    found = connected_components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))
     groups = distinct.join(found, F.col("_id") == F.col("node"), "left").select("set_key", component.alias("component_id"))
     out = sketched.select("_id", "n_shingles", "set_key").join(groups, "set_key", "left")
     out = out.withColumn("component_id", F.when(F.col("_id").isNotNull(), F.coalesce("component_id", "_id")))
@@ -242,7 +283,6 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                       F.col("_id").eqNullSafe(F.col("component_id")).alias("kept"))
 
 
-def _sets_of(pairs: DataFrame, texts: DataFrame, items) -> DataFrame:
-    """Full shingle sets of the documents in ``pairs``."""
-    asked = pairs.select(F.explode(F.array("a", "b")).alias("_id")).distinct()
-    return frozen(map_rows(texts.join(asked, "_id", "left_semi"), items, "_id long, items binary")).dropDuplicates(["_id"])
+def _sets_of(asked: DataFrame, texts: DataFrame, items) -> DataFrame:
+    """Full shingle sets of the documents whose ``_id`` is in ``asked``."""
+    return frozen(map_rows(texts.join(asked.distinct(), "_id", "left_semi"), items, "_id long, items binary")).dropDuplicates(["_id"])
