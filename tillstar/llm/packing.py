@@ -29,42 +29,29 @@ from .tasks import frozen, map_rows
 
 #: How the vocabulary's tokenizer splits text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: A blank before visible text always begins a new word of ``SPLIT``.
-WORDS = re.compile(r" (?=\S)")
+#: Only tells where white space of several characters ends; without any, the split is the same and faster.
+LOOK_AHEAD = r"|\s+(?!\S)"
+LONG_SPACE = re.compile(r"\s\s")
 
 
 class ByteBpe:
-    """Ids of texts as packed little-endian numbers, from a file of merge
-    ranks.  Keeps the ids of recent words."""
-
-    MOST_WORDS = 400_000
+    """Ids of texts as packed little-endian numbers, from a file of merge ranks."""
 
     def __init__(self, ranks: bytes, special: dict[str, int]):
-        self.lines, self.special = ranks, special
-        self.known: dict[str, bytes] = {}
-        self.coder: tiktoken.Encoding | None = None
-
-    def __getstate__(self) -> dict:
-        return {"lines": self.lines, "special": self.special, "known": {}, "coder": None}
+        self.ranks, self.special = ranks, special
+        table = {base64.b64decode(a): int(b) for a, b in (line.split() for line in ranks.splitlines() if line)}
+        self.coder, self.simple = (tiktoken.Encoding("words", pat_str=split, mergeable_ranks=table, special_tokens=special)
+                                   for split in (SPLIT, SPLIT.replace(LOOK_AHEAD, "")))
 
-    def _ids(self, text: str) -> bytes:
-        if self.coder is None:
-            ranks = {base64.b64decode(a): int(b) for a, b in (line.split() for line in self.lines.splitlines() if line)}
-            self.coder = tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=self.special)
-        return np.array(self.coder.encode(text, allowed_special="all"), "<u4").tobytes()
+    def __reduce__(self):
+        return ByteBpe, (self.ranks, self.special)
 
     def encode(self, text: str) -> bytes:
         if any(name in text for name in self.special):
-            return self._ids(text)
-        first, *words = WORDS.split(text)
-        known, out = self.known, [self._ids(first)]
-        for word in words:
-            if (ids := known.get(word)) is None:
-                if len(known) >= self.MOST_WORDS:
-                    known.clear()
-                ids = known[word] = self._ids(" " + word)
-            out.append(ids)
-        return b"".join(out)
+            ids = self.coder.encode(text, allowed_special="all")
+        else:
+            ids = (self.coder if LONG_SPACE.search(text) else self.simple).encode_ordinary(text)
+        return np.array(ids, "<u4").tobytes()
 
 
 def cut(length: int, capacity: int) -> list[tuple[int, int]]:
