@@ -19,7 +19,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .tasks import map_rows
+from .tasks import map_rows, share
 
 #: Split by str.split(), but not white space in Unicode.
 SEPARATORS = re.compile("[\x1c-\x1f]")
@@ -130,10 +130,10 @@ def encode_texts(docs: DataFrame, settings: str, id_col: str = "doc_id", text_co
     decoded_sha256, a row for each input row.  A null text is an empty one and
     has no tokens.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(WordBpe(settings))  # a file of fixed size
+    shared = share(docs, WordBpe(settings))  # a file of fixed size
 
     def work(batches: Iterator[dict]) -> Iterator[dict]:
-        coder = shared.value
+        coder = shared()
         for b in batches:
             out = [coder.encode(t or "") for t in b["text"]]
             yield {"_id": b["_id"], "n_tokens": [n for n, _, _ in out],

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.ordering import with_global_rank
-from .tasks import frozen, map_rows
+from .tasks import frozen, map_rows, share
 
 #: How the vocabulary's tokenizer splits text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -63,14 +63,15 @@ def cut(length: int, capacity: int) -> list[tuple[int, int]]:
 def token_pieces(docs: DataFrame, coder: ByteBpe, end_id: int, capacity: int,
                  id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Pieces of every document, its ids followed by ``end_id``."""
-    shared = docs.sparkSession.sparkContext.broadcast(coder)  # a file of fixed size
+    shared = share(docs, coder)  # a file of fixed size
     end = np.array([end_id], "<u4").tobytes()
 
     def work(batches: Iterator[dict]) -> Iterator[dict]:
+        coder = shared()
         for b in batches:
             rows = []
             for doc, text in zip(b["_id"], b["text"]):
-                ids = memoryview(shared.value.encode(text or "") + end)
+                ids = memoryview(coder.encode(text or "") + end)
                 rows += [(doc, i, at, n, zlib.crc32(ids[4 * at:4 * (at + n)]))
                          for i, (at, n) in enumerate(cut(len(ids) // 4, capacity))]
             yield dict(zip(("_id", "piece", "start", "length", "ids_crc32"), map(list, zip(*rows)))) if rows else {

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType, _parse_datatype_string
@@ -45,6 +47,13 @@ def text_slices(texts: list[bytes], limit: int = SLICE_CHARS) -> Iterator[tuple[
         yield start, len(texts)
 
 
+def share(df: DataFrame, value: object) -> Callable[[], object]:
+    """Broadcasts an object of bounded size with its code, so executors need
+    no installed package.  Tasks call the result once to get the object."""
+    sent = df.sparkSession.sparkContext.broadcast(cloudpickle.dumps(value))
+    return lambda: pickle.loads(sent.value)
+
+
 def frozen(df: DataFrame) -> DataFrame:
     """``df`` written once to the shared checkpoint folder, so that later
     uses neither recompute it nor depend on the executors that made it."""

@@ -20,7 +20,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .tasks import frozen, map_rows
+from .tasks import frozen, map_rows, share
 
 WORD = re.compile(r"[^\W\d_]+")
 HELD_OUT = 2
@@ -145,15 +145,15 @@ def toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 4000, most_ter
     terms, empty and null ones included, get the score of the prior alone, as
     does every text when the labels hold only one class.
     """
-    context = docs.sparkSession.sparkContext
     chosen = sampled_labels(labels, per_class)
     texts = docs.select(F.col("doc_id").alias("_id"), "text")
     terms = telling_terms(texts.join(F.broadcast(chosen), "_id"), most_terms)  # at most 2 * per_class rows
-    counter = context.broadcast(Terms({t: i for i, t in enumerate(terms)}))
+    counter = share(docs, Terms({t: i for i, t in enumerate(terms)}))
 
     def count(batches: Iterator[dict]) -> Iterator[dict]:
+        known = counter()
         for b in batches:
-            found = [counter.value.count(t or "") for t in b["text"]]
+            found = [known.count(t or "") for t in b["text"]]
             yield {"_id": b["_id"], "terms": [[*c] for c in found], "counts": [[*c.values()] for c in found]}
 
     vectors = frozen(map_rows(texts, count, "_id long, terms array<int>, counts array<int>"))
@@ -171,14 +171,15 @@ def toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 4000, most_ter
     near = vectors.where(F.size("terms") > 0).join(F.broadcast(chosen), "_id").dropDuplicates(["_id"]).orderBy("_id").collect()
     sizes = {r["toxic"]: r["count"] for r in labels.where(~held_out(F.col("doc_id"))).groupBy("toxic").count().collect()}
     prior = sizes.get(1, 0) / max(1, sizes.get(0, 0) + sizes.get(1, 0))
-    index = context.broadcast(BlockMaxIndex([unit(r["terms"], r["counts"]) for r in near], len(terms)))
+    index = share(docs, BlockMaxIndex([unit(r["terms"], r["counts"]) for r in near], len(terms)))
     ids, toxic = np.array([r["_id"] for r in near], np.int64), np.array([r["toxic"] for r in near], np.int64)
 
     def score(batches: Iterator[dict]) -> Iterator[dict]:
+        near_index = index()
         for b in batches:
             scores, evidence = [], []
             for numbers, counts in zip(b["terms"], b["counts"]):
-                at, similar = index.value.search(*unit(numbers, counts), k) if numbers else (np.empty(0, np.int64), np.empty(0))
+                at, similar = near_index.search(*unit(numbers, counts), k) if numbers else (np.empty(0, np.int64), np.empty(0))
                 votes = similar**2
                 scores.append(float((votes @ toxic[at] + no_evidence * prior) / (votes.sum() + no_evidence)))
                 evidence.append([{"doc_id": int(i), "similarity": float(s), "toxic": int(y)}
