@@ -10,7 +10,7 @@ from .tasks import frozen
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Links every larger neighbour of a node to the node's smallest one."""
-    both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    both = edges.select(F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))))
     least = both.groupBy("a").agg(F.min("b").alias("least"))
     return both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.least("a", "least").alias("b"))
 
@@ -22,6 +22,15 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return moved.unionByName(least.withColumnRenamed("least", "b")).distinct()
 
 
+def _settled(edges: DataFrame) -> bool:
+    """Whether every node is either the smallest of its component or linked to
+    that one alone, so that another pass would change nothing."""
+    ends = edges.select(F.inline(F.array(
+        F.struct(F.col("a").alias("node"), F.lit(1).alias("below")), F.struct(F.col("b").alias("node"), F.lit(0).alias("below")))))
+    nodes = ends.groupBy("node").agg(F.sum("below").alias("smaller"), F.min("below").alias("only_below"))
+    return not nodes.agg(F.count_if((F.col("smaller") > 1) | (F.col("smaller") > 0) & (F.col("only_below") == 0))).first()[0]
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` (smallest node reachable) for every node of
     ``edges`` (a, b) but the smallest of each component.
@@ -31,10 +40,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
     size of a component.  Loops and repeated links are harmless.
     """
     edges = frozen(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    state = None
-    while True:
-        now = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == state or not now[0]:
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
-        state = now
+    while not _settled(edges):
         edges = frozen(_small_star(_large_star(edges)))
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
