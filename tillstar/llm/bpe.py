@@ -13,7 +13,7 @@ import heapq
 import json
 import re
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import regex
 from pyspark.sql import DataFrame
@@ -34,13 +34,27 @@ def byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in plain} | {b: chr(256 + i) for i, b in enumerate(others)}
 
 
+class Recent(dict):
+    """Results of ``find`` for recent keys."""
+
+    MOST = 400_000
+
+    def __init__(self, find: Callable[[str], tuple]):
+        super().__init__()
+        self.find = find
+
+    def __missing__(self, key: str) -> tuple:
+        if len(self) >= self.MOST:
+            self.clear()
+        found = self[key] = self.find(key)
+        return found
+
+
 class WordBpe:
     """Encoder for vocabularies whose words end in a suffix such as ``</w>``:
     text is composed (NFC), lower-cased letter by letter, and split into words;
     white space is dropped.  Keeps what it found for recent words."""
 
-    MOST_WORDS = 400_000
-
     def __init__(self, settings: str):
         file = json.loads(settings)
         model = file["model"]
@@ -54,8 +68,8 @@ class WordBpe:
         self.specials = re.compile("|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) or "(?!)")
         self.names = {i: t for t, i in self.vocab.items()} | {i: t for t, i in self.special.items()}
         self.letters = byte_letters()
-        self.known: dict[str, tuple[int, ...]] = {}
-        self.pieces: dict[str, tuple[int, str, str]] = {}
+        self.known = Recent(self.word_ids)
+        self.pieces = Recent(self.piece)
 
     def merge(self, word: str) -> list[str]:
         """Symbols of one word, merged in order of rank."""
@@ -63,45 +77,39 @@ class WordBpe:
         symbols[-1] += self.suffix
         n = len(symbols)
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
-        ranks = self.ranks
-        queue = [(ranks[p], i, *p) for i, p in enumerate(zip(symbols, symbols[1:])) if p in ranks]
+        rank_of, pop, push = self.ranks.get, heapq.heappop, heapq.heappush
+        current = [rank_of(pair, -1) for pair in zip(symbols, symbols[1:])] + [-1]  # rank of each symbol and the next
+        queue = [rank * n + i for i, rank in enumerate(current) if rank >= 0]  # by rank, then by place
         heapq.heapify(queue)
-
-        def offer(i: int, j: int) -> None:
-            if (rank := ranks.get((symbols[i], symbols[j]))) is not None:
-                heapq.heappush(queue, (rank, i, symbols[i], symbols[j]))
-
         while queue:
-            _, i, left, right = heapq.heappop(queue)
-            j = after[i]
-            if symbols[i] != left or j >= n or symbols[j] != right:
+            rank, i = divmod(pop(queue), n)
+            if current[i] != rank:
                 continue  # stale: one of its symbols has been merged meanwhile
-            symbols[i], symbols[j] = left + right, ""
-            after[i] = after[j]
-            if after[j] < n:
-                before[after[j]] = i
-                offer(i, after[j])
-            if before[i] >= 0:
-                offer(before[i], i)
+            j = after[i]
+            symbols[i] = merged = symbols[i] + symbols[j]
+            symbols[j], current[j], current[i] = "", -1, -1
+            after[i] = k = after[j]
+            if k < n:
+                before[k] = i
+                if (new := rank_of((merged, symbols[k]), -1)) >= 0:
+                    current[i] = new
+                    push(queue, new * n + i)
+            if (k := before[i]) >= 0:
+                current[k] = new = rank_of((symbols[k], merged), -1)
+                if new >= 0:
+                    push(queue, new * n + k)
         return [s for s in symbols if s]
 
     def word_ids(self, word: str) -> tuple[int, ...]:
-        if (ids := self.known.get(word)) is None:
-            if len(self.known) >= self.MOST_WORDS:
-                self.known.clear()
-            # A symbol that the vocabulary lacks is dropped, as there is no token for unknown text.
-            ids = self.known[word] = tuple(self.vocab[s] for s in self.merge(word) if s in self.vocab)
-        return ids
+        """Ids of one word.  A symbol that the vocabulary lacks is dropped, as
+        there is no token for unknown text."""
+        return tuple([self.vocab[s] for s in self.merge(word) if s in self.vocab])
 
     def piece(self, raw: str) -> tuple[int, str, str]:
         """Token count, ids and decoded text of a piece without white space."""
-        if (found := self.pieces.get(raw)) is None:
-            if len(self.pieces) >= self.MOST_WORDS:
-                self.pieces.clear()
-            lower = raw.lower() if raw.isascii() else "".join(map(str.lower, unicodedata.normalize("NFC", raw)))
-            ids = [i for word in self.words.findall(lower) for i in self.word_ids(word)]
-            found = self.pieces[raw] = len(ids), " ".join(map(str, ids)), self.decode(ids)
-        return found
+        lower = raw.lower() if raw.isascii() else "".join(map(str.lower, unicodedata.normalize("NFC", raw)))
+        ids = [i for word in self.words.findall(lower) for i in self.known[word]]
+        return len(ids), " ".join(map(str, ids)), self.decode(ids)
 
     def encode(self, text: str) -> tuple[int, str, str]:
         """Token count, ids joined by blanks, and the decoded text."""
@@ -112,11 +120,12 @@ class WordBpe:
             parts.append((1, str(self.special[found[0]]), found[0]))
             at = found.end()
         parts = [p for p in [*parts, *self.plain(text[at:] if at else text)] if p[0]]
-        return sum(p[0] for p in parts), " ".join([p[1] for p in parts]), " ".join([p[2] for p in parts])
+        counts, ids, words = zip(*parts) if parts else ((), (), ())
+        return sum(counts), " ".join(ids), " ".join(words)
 
     def plain(self, text: str) -> list[tuple[int, str, str]]:
         pieces = WHITE_SPACE.split(text) if SEPARATORS.search(text) else text.split()
-        return [self.piece(p) for p in pieces if p]
+        return [self.pieces[p] for p in pieces if p]
 
     def decode(self, ids: list[int]) -> str:
         """Vocabulary strings of the ids, joined as a file without a decoder asks: by blanks."""
