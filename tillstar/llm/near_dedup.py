@@ -160,13 +160,26 @@ def groups_of(batches: Iterator[dict], keys: int) -> Iterator[list[tuple]]:
 GROUP = "key long, i int, j int, asks boolean, outer boolean, _id long, component long"
 
 
+def band_of(key: int, sketch: np.ndarray) -> int:
+    """The band for which all rows of ``sketch`` have the key ``key``."""
+    return int(np.argmax(keys_of(sketch[:1].view(np.uint64))[0] == key))
+
+
+def partners(q: int, found: np.ndarray, sketch: np.ndarray, band: int, least: float) -> np.ndarray:
+    """Those rows of ``found`` that are likely near ``q`` and share no band
+    before ``band`` with it, so that each pair is looked at once."""
+    found = found[estimate(sketch[found], sketch[q]) >= least]
+    bands = sketch.view(np.uint64)
+    return found[(bands[found] == bands[q]).argmax(1) == band] if len(found) else found
+
+
 def outsiders(members: DataFrame, sketched: DataFrame, least: float, block: int = 1024) -> DataFrame:
     """Documents that may link two components of a band, with their band.
 
     ``members``: key, _id, component and main (the component of the band's
     centre).  Documents outside the main component ask all others of the band,
     in pairs of blocks of about ``block`` documents; those with a likely partner
-    in another component are returned.
+    in another component are returned, for the first band that both share.
     """
     outside = F.col("component") != F.col("main")
     sizes = members.groupBy("key").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("blocks"),
@@ -181,11 +194,10 @@ def outsiders(members: DataFrame, sketched: DataFrame, least: float, block: int
     def work(batches: Iterator[dict]) -> Iterator[dict]:
         for rows in groups_of(batches, 3):
             _, _, _, asks, _, _, component, sketch = _columns(rows)
-            near = np.zeros(len(rows), bool)
+            near, band = np.zeros(len(rows), bool), band_of(rows[0][0], sketch)
             there = np.flatnonzero(~asks)
             for q in np.flatnonzero(asks):
-                found = there[component[there] != component[q]]
-                found = found[estimate(sketch[found], sketch[q]) >= least]
+                found = partners(q, there[component[there] != component[q]], sketch, band, least)
                 near[found] = True
                 near[q] = len(found) > 0
             if near.any():
@@ -204,14 +216,12 @@ def outsider_links(candidates: DataFrame, sketched: DataFrame, sets: DataFrame,
         for rows in groups_of(batches, 3):
             _, _, _, asks, outer, ids, component, sketch = _columns(rows)
             items = [np.frombuffer(r[8], np.uint64) for r in rows]
-            bands = sketch.view(np.uint64)
-            band = int(np.argmax(keys_of(bands[:1])[0] == rows[0][0]))
+            band = band_of(rows[0][0], sketch)
             there = np.flatnonzero(~asks)
             links = []
             for q in np.flatnonzero(asks):
                 found = there[(component[there] != component[q]) & (~outer[there] | (ids[there] > ids[q]))]
-                found = found[estimate(sketch[found], sketch[q]) >= least]
-                found = found[(bands[found] == bands[q]).argmax(1) == band] if len(found) else found
+                found = partners(q, found, sketch, band, least)
                 linked: set[int] = set()
                 for k in found:
                     if component[k] not in linked and similar(items[q], items[k], percent):
