@@ -5,7 +5,7 @@ import pytest
 
 from tillstar import jobs
 from tillstar.operators import (
-    clean_sql, customers_sql, geography_sql, kpi_sql, marts_sql, products_sql, quality_sql, slices_sql,
+    baskets_sql, clean_sql, customers_sql, geography_sql, history_sql, kpi_sql, marts_sql, products_sql, quality_sql, slices_sql,
     staging_sql,
 )
 
@@ -27,6 +27,13 @@ CASES = {
     "product_sales": (jobs.product_sales, marts_sql.PRODUCT_SALES_SQL),
     "country_sales": (jobs.country_sales, marts_sql.COUNTRY_SALES_SQL),
     "customer_rfm": (jobs.customer_rfm, marts_sql.CUSTOMER_RFM_SQL),
+    "country_month_sales": (jobs.country_month_sales, marts_sql.COUNTRY_MONTH_SALES_SQL),
+    "product_returns": (jobs.product_returns, marts_sql.PRODUCT_RETURNS_SQL),
+    "customer_lifetime": (jobs.customer_lifetime, marts_sql.CUSTOMER_LIFETIME_SQL),
+    "match_returns": (jobs.match_returns, baskets_sql.MATCH_RETURNS_SQL),
+    "basket_rules": (jobs.basket_rules, baskets_sql.BASKET_RULES_SQL),
+    "rejected_lines": (jobs.rejected_lines, clean_sql.REJECTED_LINES_SQL),
+    "build_customer_history": (lambda s, f: jobs.build_customer_history(s, f).drop("version_key"), history_sql.CUSTOMER_HISTORY_SQL),
     "cohort_retention": (jobs.cohort_retention, marts_sql.COHORT_RETENTION_SQL),
     "kpi_summary": (jobs.kpi_summary, kpi_sql.KPI_SUMMARY_SQL),
     "export_kpi_json": (jobs.export_kpi_json, kpi_sql.KPI_SUMMARY_SQL),

@@ -13,11 +13,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .operators import approx, customers, geography, kpi, marts, products, quality, slices, staging
+from .operators import approx, baskets, clean, customers, history, geography, kpi, marts, products, quality, slices, staging
 from .operators.clean import clean_sales as _clean_sales
 from .operators.dimensions import dim_country, dim_customer, dim_date, dim_product
 from .plans import reports, star as star_plans, variants, warehouse
-from .session import scratch_path, spread
+from .session import scratch_path
 from .sources import files, jdbc, workbooks
 from .sources.tables import Star, read_star, read_table
 
@@ -25,11 +25,11 @@ DERBY_DRIVER = "org.apache.derby.jdbc.EmbeddedDriver"
 
 
 def _raw(spark: SparkSession, folder: str) -> DataFrame:
-    return spread(read_table(spark, folder, "invoice_lines"))
+    return read_table(spark, folder, "invoice_lines")
 
 
 def _stg(spark: SparkSession, folder: str) -> DataFrame:
-    return spread(read_table(spark, folder, "stg_invoice_lines"))
+    return read_table(spark, folder, "stg_invoice_lines")
 
 
 def _star(spark: SparkSession, folder: str) -> Star:
@@ -43,16 +43,37 @@ def profile_raw(spark: SparkSession, folder: str) -> DataFrame:
     return quality.profile_raw(_raw(spark, folder))
 
 
-def clean_sales(spark: SparkSession, folder: str) -> DataFrame:
-    """Canonically cleaned invoice lines."""
-    return _clean_sales(_raw(spark, folder))
+def clean_sales(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """Canonically cleaned invoice lines, stored under ``location`` with a
+    report of the lines removed beside them."""
+    location = location or scratch_path(spark, "clean_sales")
+    lines, audit = _clean_sales(_raw(spark, folder), audit=True)
+    lines.write.mode("overwrite").parquet(f"{location}/clean_sales.parquet")
+    files.write_report(spark, audit.report(), f"{location}/{star_plans.LOAD_REPORT}")
+    return read_table(spark, location, "clean_sales")
+
+
+def rejected_lines(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """Quarantine of the raw lines that cleaning drops, with the reasons."""
+    location = location or scratch_path(spark, "quarantine")
+    clean.rejected_lines(_raw(spark, folder)).write.mode("overwrite").parquet(f"{location}/rejected_lines.parquet")
+    return read_table(spark, location, "rejected_lines")
+
+
+def build_customer_history(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """Customer dimension with one row per stretch of one country, stored with
+    the clean lines keyed to the version of their day."""
+    location = location or scratch_path(spark, "customer_history")
+    lines = _clean_sales(_raw(spark, folder))
+    history.customer_history(lines).write.mode("overwrite").parquet(f"{location}/customer_history.parquet")
+    versions = read_table(spark, location, "customer_history")
+    history.with_version(lines, versions).write.mode("overwrite").parquet(f"{location}/versioned_sales.parquet")
+    return versions
 
 
 def clean_report(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaning report: lines in, duplicates removed, lines kept and dropped."""
-    from .operators.clean import clean_audit
-
-    return clean_audit(_raw(spark, folder))
+    return clean.clean_audit(_raw(spark, folder))
 
 
 def build_dim_date(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,9 +96,10 @@ def build_dim_customer(spark: SparkSession, folder: str) -> DataFrame:
     return dim_customer(_clean_sales(_raw(spark, folder)))
 
 
-def build_star(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean the raw lines, store the star and return its fact."""
-    built = star_plans.build_star(_raw(spark, folder), scratch_path(spark, "star"), keep_clean_lines=False)
+def build_star(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """Clean the raw lines, store the star and its load report under
+    ``location`` and return the fact."""
+    built = star_plans.build_star(_raw(spark, folder), location or scratch_path(spark, "star"), keep_clean_lines=False)
     return built.star.fact_sales
 
 
@@ -102,9 +124,16 @@ def extract_snapshot(raw: DataFrame, location: str, force: bool = False) -> Data
 
 # --- staging and the second rule profile -------------------------------------
 
-def stage_rows(spark: SparkSession, folder: str, loaded_at: dt.datetime | None = None) -> DataFrame:
-    """Text staging rows of the raw lines with load time and row hash."""
-    return staging.stage_rows(_raw(spark, folder), loaded_at or dt.datetime.now())
+def stage_rows(spark: SparkSession, folder: str, loaded_at: dt.datetime | None = None,
+               location: str | None = None, staging_on: bool = True) -> DataFrame:
+    """Append the raw lines as text, with load time and row hash, to the
+    staging table under ``location``.  Returns the appended rows: none with
+    staging switched off."""
+    rows = staging.stage_rows(_raw(spark, folder), loaded_at or dt.datetime.now())
+    if not staging_on:
+        return rows.limit(0)
+    rows.write.mode("append").parquet(f"{location or scratch_path(spark, 'staging')}/{warehouse.STAGING_TABLE}.parquet")
+    return rows
 
 
 def dedup_by_hash(spark: SparkSession, folder: str) -> DataFrame:
@@ -132,9 +161,10 @@ def dim_customer_from_staging(spark: SparkSession, folder: str) -> DataFrame:
     return staging.dim_customer_from_staging(staging.clean_staging(_stg(spark, folder)))
 
 
-def star_from_staging(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the staging-profile star and return its fact."""
-    built = star_plans.build_star_from_staging(_stg(spark, folder), scratch_path(spark, "staging_star"))
+def star_from_staging(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """Store the staging-profile star and its load report under ``location``
+    and return the fact."""
+    built = star_plans.build_star_from_staging(_stg(spark, folder), location or scratch_path(spark, "staging_star"))
     return built.star.fact_sales
 
 
@@ -152,6 +182,14 @@ def refresh_warehouse(spark: SparkSession, folder: str, reload: bool = False, st
     return warehouse.refresh_warehouse(_raw(spark, folder), location or scratch_path(spark, "warehouse"), reload, staging_on)
 
 
+def run_all(spark: SparkSession, folder: str, reload: bool = False, location: str | None = None) -> DataFrame:
+    """From raw lines to results: fill the warehouse under ``location`` unless
+    it holds facts, write every result table and return the headline figures."""
+    location = location or scratch_path(spark, "warehouse")
+    warehouse.refresh_warehouse(_raw(spark, folder), location, reload)
+    return reports.headline_results(spark, warehouse.read_warehouse(spark, location), f"{location}/results")
+
+
 def publish_marts(spark: SparkSession, folder: str) -> DataFrame:
     """Register the star and mart views; their row counts."""
     return warehouse.publish_marts(spark, _star(spark, folder))
@@ -169,8 +207,9 @@ def check_constraints(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def jdbc_round_trip(spark: SparkSession, folder: str, url: str | None = None, mode: str = "overwrite",
-                    batch_size: int = 10_000) -> DataFrame:
-    """Load the star into a database (dimensions first) and read the fact back.
+                    batch_size: int = 10_000, ranges: int = 8) -> DataFrame:
+    """Load the star into a database (dimensions first) and read the fact back
+    in ``ranges`` of its keys, side by side.
 
     Without ``url`` an embedded Derby database in the scratch folder is used,
     which only this process can see.
@@ -181,7 +220,9 @@ def jdbc_round_trip(spark: SparkSession, folder: str, url: str | None = None, mo
         url = f"jdbc:derby:{scratch_path(spark, 'derby').replace('file:', '')};create=true"
         driver = DERBY_DRIVER
     jdbc.load_star_jdbc(s.tables(), url, mode, batch_size, driver)
-    fact = jdbc.read_jdbc(spark, url, "SELECT * FROM fact_sales", driver)
+    keys = s.fact_sales.agg(F.min("sales_key").alias("low"), F.max("sales_key").alias("high")).first()
+    fact = jdbc.read_jdbc(spark, url, "SELECT * FROM fact_sales", driver, *(
+        ("sales_key", keys["low"], keys["high"], ranges) if keys["low"] is not None else ()))
     return fact.select([F.col(f.name).cast(f.dataType) for f in s.fact_sales.schema.fields])
 
 
@@ -212,6 +253,31 @@ def returns_monthly(spark: SparkSession, folder: str) -> DataFrame:
     return marts.returns_monthly(_star(spark, folder))
 
 
+def country_month_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue, orders and customers per country and month."""
+    return marts.country_month_sales(_star(spark, folder))
+
+
+def product_returns(spark: SparkSession, folder: str) -> DataFrame:
+    """Returned amount, units and returns rate per product."""
+    return marts.product_returns(_star(spark, folder))
+
+
+def customer_lifetime(spark: SparkSession, folder: str) -> DataFrame:
+    """First and last sale, active months and revenue per customer."""
+    return marts.customer_lifetime(_star(spark, folder))
+
+
+def match_returns(spark: SparkSession, folder: str) -> DataFrame:
+    """Return lines with the sale that each most likely reverses."""
+    return baskets.match_returns(_star(spark, folder))
+
+
+def basket_rules(spark: SparkSession, folder: str, min_support: float = 0.01) -> DataFrame:
+    """Goods that are bought together, with support, confidence and lift."""
+    return baskets.basket_rules(_star(spark, folder), min_support)
+
+
 def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     """Active customers by cohort month and month index."""
     return marts.cohort_retention(_star(spark, folder))
@@ -224,9 +290,9 @@ def kpi_summary(spark: SparkSession, folder: str) -> DataFrame:
     return kpi.kpi_summary(_star(spark, folder))
 
 
-def kpi_table(spark: SparkSession, folder: str) -> DataFrame:
+def kpi_table(spark: SparkSession, folder: str, locale: str = "en") -> DataFrame:
     """The KPI summary as fifteen labelled text rows."""
-    return kpi.kpi_table(kpi.kpi_summary(_star(spark, folder)))
+    return kpi.kpi_table(kpi.kpi_summary(_star(spark, folder)), locale)
 
 
 def revenue_trend(spark: SparkSession, folder: str) -> DataFrame:
@@ -376,9 +442,10 @@ def cohort_matrix(spark: SparkSession, folder: str) -> DataFrame:
     return customers.cohort_matrix(marts.cohort_retention(_star(spark, folder)))
 
 
-def rfm_points(spark: SparkSession, folder: str) -> DataFrame:
-    """Customers with positive frequency and monetary value."""
-    return customers.rfm_points(marts.customer_rfm(_star(spark, folder)))
+def rfm_points(spark: SparkSession, folder: str, clusters: bool = False) -> DataFrame:
+    """Customers with positive frequency and monetary value, with the names of
+    their ``clusters`` if asked."""
+    return customers.rfm_points(rfm_clusters(spark, folder) if clusters else marts.customer_rfm(_star(spark, folder)))
 
 
 def approx_customers_monthly(spark: SparkSession, folder: str) -> DataFrame:

@@ -137,3 +137,20 @@ SELECT CAST(NULL AS BIGINT) AS sales_key, CAST(strftime(c.invoice_date, '%Y%m%d'
 FROM c JOIN p ON c.stock_code = p.stock_code JOIN k ON c.country_name = k.country_name
 LEFT JOIN u ON c.customer_id = u.customer_id
 """
+
+REJECTED_LINES_SQL = f"""
+WITH {NORMALISED_LINES_CTE},
+g AS (SELECT *, COUNT(*) AS copies FROM c GROUP BY ALL),
+r AS (
+  SELECT invoice, stock_code, description, quantity, invoice_date, price, customer_id, country, _source_sheet,
+         country_name, is_return,
+         list_filter([
+           CASE WHEN quantity IS NULL THEN 'no_quantity' END, CASE WHEN price IS NULL THEN 'no_price' END,
+           CASE WHEN invoice_date IS NULL THEN 'no_date' END, CASE WHEN stock_code IS NULL THEN 'no_code' END,
+           CASE WHEN price <= 0 THEN 'price_not_positive' END,
+           CASE WHEN (is_return AND quantity >= 0) OR (NOT is_return AND quantity <= 0) THEN 'wrong_sign' END
+         ], lambda x: x IS NOT NULL) AS reasons, copies
+  FROM g
+)
+SELECT * FROM r WHERE len(reasons) > 0
+"""

@@ -9,8 +9,8 @@ Conventions shared by all marts:
 * fact lines whose key has no row in a dimension the mart reads are left
   out (inner joins);
 * where a mart groups by a dimension key, the fact is aggregated first and
-  the (much smaller) aggregate is joined to the dimension.  Calendar and
-  country dimensions are bounded domains and are broadcast.
+  the (much smaller) aggregate is joined to the dimension.  The calendar is a
+  bounded domain and is broadcast.
 """
 
 from __future__ import annotations
@@ -101,7 +101,7 @@ def country_sales(star: Star) -> DataFrame:
         F.count_distinct("customer_key").cast("long").alias("customers"),
     )
     countries = star.dim_country.select("country_key", "country_name", "region")
-    return per_country.join(F.broadcast(countries), "country_key", "inner").select(
+    return per_country.join(countries, "country_key", "inner").select(
         F.col("country_key").cast("long"), "country_name", "region", "revenue", "orders", "customers"
     )
 
@@ -161,3 +161,50 @@ def cohort_retention(star: Star) -> DataFrame:
     return with_cohort.groupBy(
         F.date_format("cohort", "yyyy-MM-01").alias("cohort_month"), index.alias("month_index")
     ).agg(F.count(F.lit(1)).cast("long").alias("active_customers"))
+
+
+def country_month_sales(star: Star) -> DataFrame:
+    """Gross revenue, sale orders and known buying customers per country of the
+    line and ym.  Guests count in revenue and orders only."""
+    buyer = F.when(sale() & (F.col("customer_key") != GUEST_KEY), F.col("customer_key"))
+    per_month = with_calendar(star, "ym").groupBy("country_key", "ym").agg(
+        gross_sum().alias("revenue"),
+        sale_orders().alias("orders"),
+        F.count_distinct(buyer).cast("long").alias("customers"),
+    )
+    countries = star.dim_country.select("country_key", "country_name", "region")
+    return per_month.join(countries, "country_key", "inner").select(
+        F.col("country_key").cast("long"), "country_name", "region", "ym", "revenue", "orders", "customers"
+    )
+
+
+def product_returns(star: Star) -> DataFrame:
+    """Returned amount and units, gross revenue and the returns rate per
+    product, service products included."""
+    per_product = star.fact_sales.groupBy("product_key").agg(
+        returns_sum().alias("returns_amount"),
+        zero_if_null(F.sum(F.when(returned(), -F.col("quantity")))).cast("long").alias("returned_units"),
+        gross_sum().alias("gross_revenue"),
+    )
+    products = star.dim_product.select("product_key", "stock_code", "description", "category")
+    return per_product.join(products, "product_key", "inner").select(
+        F.col("product_key").cast("long"), "stock_code", "description", "category",
+        "returns_amount", "returned_units", "gross_revenue",
+        rate(F.col("returns_amount"), F.col("gross_revenue")).alias("returns_rate"),
+    )
+
+
+def customer_lifetime(star: Star) -> DataFrame:
+    """First and last sale, months with a sale and gross revenue per known
+    customer.  Returns neither make a month active nor reduce the revenue."""
+    per_customer = star.fact_sales.filter(sale() & (F.col("customer_key") != GUEST_KEY)).groupBy("customer_key").agg(
+        F.min("invoice_ts").alias("first_sale"),
+        F.max("invoice_ts").alias("last_sale"),
+        F.count_distinct(F.trunc(F.to_date("invoice_ts"), "month")).cast("int").alias("active_months"),
+        gross_sum().alias("gross_revenue"),
+    )
+    customers = star.dim_customer.select("customer_key", "customer_id")
+    return per_customer.join(customers, "customer_key", "inner").select(
+        F.col("customer_key").cast("long"), F.col("customer_id").cast("long"),
+        "first_sale", "last_sale", "active_months", "gross_revenue",
+    )

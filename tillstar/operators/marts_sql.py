@@ -77,3 +77,32 @@ SELECT strftime(cohort, '%Y-%m-01') AS cohort_month,
        COUNT(*) AS active_customers
 FROM c GROUP BY 1, 2
 """
+
+COUNTRY_MONTH_SALES_SQL = f"""
+SELECT CAST(c.country_key AS BIGINT) AS country_key, c.country_name, c.region, d.ym,
+       {SALE_GROSS} AS revenue, {SALE_ORDERS} AS orders,
+       COUNT(DISTINCT f.customer_key) FILTER (WHERE f.is_return = 0 AND f.customer_key <> -1) AS customers
+FROM fact_sales f JOIN dim_date d ON f.date_key = d.date_key JOIN dim_country c ON f.country_key = c.country_key
+GROUP BY c.country_key, c.country_name, c.region, d.ym
+"""
+
+PRODUCT_RETURNS_SQL = f"""
+WITH g AS (
+  SELECT CAST(p.product_key AS BIGINT) AS product_key, p.stock_code, p.description, p.category,
+         {RETURNS} AS returns_amount,
+         CAST(COALESCE(SUM(-f.quantity) FILTER (WHERE f.is_return = 1), 0) AS BIGINT) AS returned_units,
+         {SALE_GROSS} AS gross_revenue
+  FROM fact_sales f JOIN dim_product p ON f.product_key = p.product_key
+  GROUP BY p.product_key, p.stock_code, p.description, p.category
+)
+SELECT *, {half_up_sql("returns_amount", "gross_revenue", 4, "DECIMAL(12,4)")} AS returns_rate FROM g
+"""
+
+CUSTOMER_LIFETIME_SQL = f"""
+SELECT CAST(f.customer_key AS BIGINT) AS customer_key, CAST(c.customer_id AS BIGINT) AS customer_id,
+       MIN(f.invoice_ts) AS first_sale, MAX(f.invoice_ts) AS last_sale,
+       CAST(COUNT(DISTINCT date_trunc('month', f.invoice_ts)) AS INTEGER) AS active_months, {SALE_GROSS} AS gross_revenue
+FROM fact_sales f JOIN dim_customer c ON f.customer_key = c.customer_key
+WHERE f.is_return = 0 AND f.customer_key <> -1
+GROUP BY f.customer_key, c.customer_id
+"""

@@ -9,6 +9,8 @@ with observations during the writes, not by extra passes.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -65,12 +67,30 @@ def report_tables(star: Star, keep: list[DataFrame]) -> dict[str, DataFrame]:
     }
 
 
-def analytics_reports(spark: SparkSession, star: Star, out_dir: str) -> DataFrame:
-    """Write the result tables under ``out_dir`` and return their row counts."""
+def headline_results(spark: SparkSession, star: Star, out_dir: str) -> DataFrame:
+    """Write the result tables, the chart points of the customer clusters and
+    the cohort matrix under ``out_dir``; return the KPI table in Russian."""
+    points, matrix, headline = (f"{out_dir}/{name}.parquet" for name in ("rfm_points", "cohort_matrix", "headline"))
+
+    def more(tables: dict[str, DataFrame]) -> None:
+        customers.rfm_points(tables["customer_rfm"]).write.mode("overwrite").parquet(points)
+        customers.cohort_matrix(marts.cohort_retention(star)).write.mode("overwrite").parquet(matrix)
+        kpi.kpi_table(tables["_kpi_record"], "ru").write.mode("overwrite").parquet(headline)
+
+    analytics_reports(spark, star, out_dir, more)
+    return spark.read.parquet(headline)
+
+
+def analytics_reports(spark: SparkSession, star: Star, out_dir: str,
+                      more: Callable[[dict[str, DataFrame]], None] | None = None) -> DataFrame:
+    """Write the result tables under ``out_dir`` and return their row counts.
+    ``more`` may write further results of the same tables."""
     keep: list[DataFrame] = []
     counts = []
     try:
         tables = report_tables(star, keep)
+        if more:
+            more(tables)
         write_json_record(tables.pop("_kpi_record"), f"{out_dir}/kpi_summary.json")
         for name in REPORT_TABLES:
             obs = Observation(f"rows_{name}")

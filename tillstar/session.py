@@ -59,16 +59,3 @@ def ship_by_value(module) -> None:
     from pyspark import cloudpickle
 
     cloudpickle.register_pickle_by_value(module)
-
-
-def spread(df):
-    """Round-robin ``df`` over the cluster when its scan yields fewer splits
-    than there are task slots (a few large row groups), so per-row work
-    before the first shuffle runs in parallel.  Inputs that already arrive in
-    enough splits are returned unchanged, with no extra shuffle."""
-    try:
-        slots = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:  # sessions without RDD access (Spark Connect) plan as given
-        return df
-    return df if splits >= slots else df.repartition(slots)

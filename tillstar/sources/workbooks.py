@@ -14,13 +14,15 @@ import io
 import sys
 import zipfile
 from collections.abc import Iterator
+from itertools import chain, repeat
 from xml.etree.ElementTree import iterparse
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..operators.ordering import with_global_rank
 from ..schemas import RAW_LINES
 from ..session import ship_by_value
 
@@ -157,9 +159,11 @@ def _convert(rows: list[dict], sheet: str, date1904: bool, first_row: int) -> pd
 
 def _sheet_batches(zf: zipfile.ZipFile, part: str, sheet: str, strings: list[str],
                    date1904: bool) -> Iterator[pd.DataFrame]:
+    """Data rows below the header.  Blank rows between data rows count as
+    rows; those after the last data row are only the sheet's formatting."""
     header: dict[int, str] | None = None
     rows: list[dict] = []
-    done = 0
+    done = last = blank = 0
     with zf.open(part) as fh:
         for _, el in iterparse(fh):
             if el.tag != _NS + "row":
@@ -168,18 +172,25 @@ def _sheet_batches(zf: zipfile.ZipFile, part: str, sheet: str, strings: list[str
             for i, c in enumerate(el.iter(_NS + "c")):
                 ref = c.get("r")
                 values[_col_index(ref) if ref else i] = _cell_value(c, strings)
+            # A row without any cell may be left out of the sheet altogether.
+            at = int(el.get("r") or last + 1)
+            blank, last = blank + at - last - 1, at
             el.clear()
             if header is None:
+                blank = 0
                 header = {i: HEADERS[str(v).strip()] for i, v in values.items() if str(v).strip() in HEADERS}
                 continue
             row = {header[i]: v for i, v in values.items() if i in header}
             if all(v is None or v == "" for v in row.values()):
+                blank += 1
                 continue
-            rows.append(row)
-            if len(rows) >= BATCH_ROWS:
-                yield _convert(rows, sheet, date1904, done + 1)
-                done += len(rows)
-                rows = []
+            for line in chain(repeat({}, blank), [row]):
+                rows.append(line)
+                if len(rows) >= BATCH_ROWS:
+                    yield _convert(rows, sheet, date1904, done + 1)
+                    done += len(rows)
+                    rows = []
+            blank = 0
     if rows:
         yield _convert(rows, sheet, date1904, done + 1)
 
@@ -226,15 +237,25 @@ def read_workbooks(spark: SparkSession, folder: str, row_numbers: bool = False)
 def sample_per_source(raw: DataFrame, n: int, order_col: str | None = None) -> DataFrame:
     """Keep the first ``n`` rows of each source sheet (0 keeps all).
 
-    Rows are taken in stored order (or ``order_col``).  The row-number filter
-    is planned as a per-task group limit before the shuffle, so no task ever
-    holds more than ``n`` rows of a sheet.
+    Rows are taken in stored order, or in that of ``order_col``.  Counting the
+    rows of each sheet per input partition tells how many each partition has to
+    give, so rows are only numbered within a partition and never gathered by
+    sheet.  ``raw`` must come in the same partitions twice, as files do; for
+    ``order_col`` it is sorted into such partitions first.
     """
     if n <= 0:
         return raw
-    from pyspark.sql import Window
-
-    pos = F.col(order_col) if order_col else F.monotonically_increasing_id()
-    tagged = raw.withColumn("_pos", pos)
-    w = Window.partitionBy("_source_sheet").orderBy("_pos")
-    return tagged.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= n).drop("_pos", "_rn")
+    part, position = F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_pos")
+    if order_col:
+        ranked = with_global_rank(raw.withColumn("_stored", F.monotonically_increasing_id()),
+                                  [F.col("_source_sheet"), F.col(order_col), F.col("_stored")], "_pos").drop("_stored")
+        tagged = ranked.withColumn("_part", F.floor(F.col("_pos") / BATCH_ROWS).cast("int"))
+    else:
+        tagged = raw.select("*", part, position)
+    earlier = Window.partitionBy("_source_sheet").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    counts = tagged.groupBy("_source_sheet", "_part").agg(F.count(F.lit(1)).alias("_rows"))
+    wanted = counts.select("_part", F.col("_source_sheet").alias("_sheet"),
+                           (F.lit(n) - F.coalesce(F.sum("_rows").over(earlier), F.lit(0))).alias("_share")).filter("_share > 0")
+    giving = tagged.join(wanted, (tagged["_part"] == wanted["_part"]) & tagged["_source_sheet"].eqNullSafe(wanted["_sheet"])).drop(wanted["_part"])
+    number = F.row_number().over(Window.partitionBy("_source_sheet", "_part").orderBy("_pos"))
+    return giving.withColumn("_number", number).filter("_number <= _share").select(*raw.columns)
