@@ -145,7 +145,7 @@ r AS (
   SELECT invoice, stock_code, description, quantity, invoice_date, price, customer_id, country, _source_sheet,
          country_name, is_return,
          list_filter([
-           CASE WHEN quantity IS NULL THEN 'no_quantity' END, CASE WHEN price IS NULL THEN 'no_price' END,
+           CASE WHEN quantity IS NULL THEN 'no_quantity' END, CASE WHEN price IS NULL OR isnan(price) THEN 'no_price' END,
            CASE WHEN invoice_date IS NULL THEN 'no_date' END, CASE WHEN stock_code IS NULL THEN 'no_code' END,
            CASE WHEN price <= 0 THEN 'price_not_positive' END,
            CASE WHEN (is_return AND quantity >= 0) OR (NOT is_return AND quantity <= 0) THEN 'wrong_sign' END
