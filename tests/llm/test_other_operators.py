@@ -41,6 +41,18 @@ def test_main_text(spark):
     assert all(got[i] == f"Text {i}" for i in range(10, 30))
 
 
+def texts_of(spark, sources):
+    rows = [(i, f"http://a.b/{i}", source) for i, source in enumerate(sources)]
+    found = main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    return [r["text"] for r in sorted(found, key=lambda r: r["page_id"])]
+
+
+def test_a_line_on_all_pages_leaves_the_articles_below_it(spark):
+    page = "<body>Skip to content<div class=wrap>Welcome<{0}><p>Text {1}</p></{0}></div>".format
+    for tag in ("article", "section"):
+        assert texts_of(spark, [page(tag, i) for i in range(12)]) == [f"Text {i}" for i in range(12)]
+
+
 def test_vectors(spark):
     x = np.random.default_rng(3).normal(size=(300, 7)).round(2)
     rows = [(i, v.tolist()) for i, v in enumerate(x)] + [(300, None), (301, [float("nan")] * 7), (302, x[0].tolist()), (0, x[0].tolist())]

@@ -4,8 +4,8 @@ The pages of a host are merged into one tree of styles: containers with equal
 tag, class and place are one node.  A node whose contents differ from page to
 page (high entropy) carries content; one that repeats itself is a template.  What
 the markup itself says (``article`` against ``nav``, or a class such as ``ad``)
-weighs in as well, and decides where a host has few pages.  Branches of low
-importance are removed from each page, and the blocks that stay are its text.
+weighs in as well, and decides where a host has few pages.  Text in nodes of low
+importance is removed from each page, and the blocks that stay are its text.
 """
 
 from __future__ import annotations
@@ -133,34 +133,33 @@ def style_tree(pages: DataFrame) -> DataFrame:
 
 
 def importance(path: str, tree: dict[str, float], has_content: bool) -> float:
-    """Importance of a branch from its markup and its entropy on the host.
-
-    A content node always counts for at least half, a node around the content
-    for a fifth at most, and so does an unknown one beside a content node.
-    Inside a content node, an unknown one is measured against it.
+    """Importance of the text directly in a node, from its markup and the
+    entropy of that text on the host.
+
+    Text in a content node always counts for at least half, text around the
+    content for a fifth at most, and so does an unknown node beside a content
+    node.  Inside a content node, an unknown one is measured against it.  What
+    outer nodes say themselves does not matter: a line that all pages have in
+    their body takes nothing from the articles below it.
     """
-    least, outer = 1.0, 1.0
-    inside = False
+    entropy = tree.get(path, 1.0)
     nodes = path.split(">")
-    for depth, node in enumerate(nodes):
-        entropy = tree.get(">".join(nodes[:depth + 1]), 1.0)
-        if node[0] == CHROME_SIGN:
-            return 0.2 * entropy
-        if node[0] == CONTENT_SIGN:
-            inside, outer = True, entropy
-            own = 0.5 + 0.5 * entropy
-        elif inside:
-            own = entropy / outer if outer else 1.0
-        else:
-            own = entropy
-        least = min(least, own)
-    return least if inside or not has_content else 0.2 * least
+    signs = [node[0] for node in nodes]
+    if CHROME_SIGN in signs:
+        return 0.2 * entropy
+    if CONTENT_SIGN not in signs:
+        return 0.2 * entropy if has_content else entropy
+    if signs[-1] == CONTENT_SIGN:
+        return 0.5 + 0.5 * entropy
+    innermost = len(signs) - signs[::-1].index(CONTENT_SIGN)
+    outer = tree.get(">".join(nodes[:innermost]), 1.0)
+    return min(1.0, entropy / outer) if outer else 1.0
 
 
 def main_text(pages: DataFrame, least: float = 0.3, least_pages: int = 10) -> DataFrame:
     """Main text of every row of ``pages`` (page_id, url, html).
 
-    A branch stays if its importance reaches ``least``; entropy counts for
+    The text of a node stays if its importance reaches ``least``; entropy counts for
     nodes on at least ``least_pages`` pages of a host.  Blocks are joined by
     line breaks, white space inside a block is one blank, character references
     are decoded.
