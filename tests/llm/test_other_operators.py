@@ -36,7 +36,7 @@ def test_main_text(spark):
     rows = [(1, "http://a.b/1", page), (2, None, None), (3, "http://a.b/2", ""), (4, "x", "no markup  at\nall")]
     rows += [(i, f"http://c.d/{i}", plain(i)) for i in range(10, 30)]
     got = {r["page_id"]: r["text"] for r in main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
-    assert got[1] == "A & B\nOne two three\n1 < 2"
+    assert got[1] == "A & B\n\nOne two three\n\n1 < 2"
     assert (got[2], got[3], got[4]) == ("", "", "no markup at all")
     assert all(got[i] == f"Text {i}" for i in range(10, 30))
 

@@ -161,7 +161,7 @@ def main_text(pages: DataFrame, least: float = 0.3, least_pages: int = 10) -> Da
 
     The text of a node stays if its importance reaches ``least``; entropy counts for
     nodes on at least ``least_pages`` pages of a host.  Blocks are joined by
-    line breaks, white space inside a block is one blank, character references
+    two line breaks, white space inside a block is one blank, character references
     are decoded.
 
     Returns page_id, url, text and n_chars.  Null or empty html gives an empty
@@ -183,7 +183,7 @@ def main_text(pages: DataFrame, least: float = 0.3, least_pages: int = 10) -> Da
                 known = dict(known or ())
                 has_content = any(f">{CONTENT_SIGN}" in p for p in paths)
                 keep = [importance(p, known, has_content) >= least for p in paths]
-                texts.append("\n".join(text for node, text in blocks if keep[node]))
+                texts.append("\n\n".join(text for node, text in blocks if keep[node]))
             yield {"page_id": b["page_id"], "url": b["url"], "text": texts, "n_chars": [len(t) for t in texts]}
 
     return map_rows(rows.select("page_id", "url", "html", "tree"), work, "page_id long, url string, text string, n_chars long")
