@@ -53,6 +53,15 @@ def test_a_line_on_all_pages_leaves_the_articles_below_it(spark):
         assert texts_of(spark, [page(tag, i) for i in range(12)]) == [f"Text {i}" for i in range(12)]
 
 
+def test_copies_of_a_page_are_no_template(spark):
+    page = "<div class=ad>Buy {}</div><div class=text>{}</div><div class=date>{}</div>".format
+    copied = "The same story. " * 9 + "End."
+    assert texts_of(spark, [page(i, "Short story", "") for i in range(12)]) == ["Short story"] * 12
+    mixed = [page(i, "Short story" if i < 36 else f"Story {i}", "") for i in range(40)]
+    assert texts_of(spark, mixed) == ["Short story"] * 36 + [f"Story {i}" for i in range(36, 40)]
+    assert texts_of(spark, [page(i, copied, f"Day {i}") for i in range(12)]) == [f"{copied}\n\nDay {i}" for i in range(12)]
+
+
 def test_vectors(spark):
     x = np.random.default_rng(3).normal(size=(300, 7)).round(2)
     rows = [(i, v.tolist()) for i, v in enumerate(x)] + [(300, None), (301, [float("nan")] * 7), (302, x[0].tolist()), (0, x[0].tolist())]

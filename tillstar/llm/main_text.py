@@ -10,6 +10,7 @@ importance is removed from each page, and the blocks that stay are its text.
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
 import zlib
@@ -43,6 +44,8 @@ CHROME_WORDS = frozenset(
     " promo promoted promotion related search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
 CONTENT_SIGN, CHROME_SIGN, NO_SIGN = "+", "-", "?"
+#: Characters from which on a block is running text.
+RUNNING = 100
 
 
 def page_blocks(source: str) -> tuple[list[str], list[tuple[int, str]]]:
@@ -112,7 +115,9 @@ def style_tree(pages: DataFrame) -> DataFrame:
 
     Returns host, node, pages and importance: the entropy of the node's
     contents over the pages that have it, divided by that of as many different
-    contents (1 if it occurs once).
+    contents (1 if it occurs once).  Pages that agree in all but the parts around
+    the content are copies and count once, so that an article with many copies
+    is no template.
     """
     def work(batches: Iterator[dict]) -> Iterator[dict]:
         for b in batches:
@@ -120,12 +125,17 @@ def style_tree(pages: DataFrame) -> DataFrame:
             for host, source in zip(b["host"], b["html"]):
                 paths, blocks = page_blocks(source or "")
                 content: dict[int, int] = {}
+                page = hashlib.blake2b(digest_size=8)
                 for node, text in blocks:
-                    content[node] = zlib.crc32(text.encode(), content.get(node, 0))
-                rows += [(host, paths[n], c) for n, c in content.items()]
-            yield dict(zip(("host", "node", "content"), map(list, zip(*rows)))) if rows else {"host": [], "node": [], "content": []}
-
-    seen = map_rows(pages.select("host", "html"), work, "host string, node string, content long")
+                    if f">{CHROME_SIGN}" not in paths[node]:  # never kept, whatever its entropy
+                        content[node] = zlib.crc32(text.encode(), content.get(node, 0))
+                        page.update(f"{paths[node]}\n{text}\n".encode())
+                digest = int.from_bytes(page.digest(), "big", signed=True)
+                rows += [(host, digest, paths[n], c) for n, c in content.items()]
+            names = "host", "page", "node", "content"
+            yield dict(zip(names, map(list, zip(*rows)))) if rows else {name: [] for name in names}
+
+    seen = map_rows(pages.select("host", "html"), work, "host string, page long, node string, content long").distinct()
     n = seen.groupBy("host", "node", "content").agg(F.count(F.lit(1)).alias("n"))
     sums = n.groupBy("host", "node").agg(F.sum("n").alias("pages"), F.sum(F.col("n") * F.log("n")).alias("s"))
     return sums.select("host", "node", "pages", F.when(F.col("pages") == 1, 1.0).otherwise(
@@ -160,7 +170,8 @@ def main_text(pages: DataFrame, least: float = 0.3, least_pages: int = 10) -> Da
     """Main text of every row of ``pages`` (page_id, url, html).
 
     The text of a node stays if its importance reaches ``least``; entropy counts for
-    nodes on at least ``least_pages`` pages of a host.  Blocks are joined by
+    nodes on at least ``least_pages`` different pages of a host.  Where the markup
+    names no content, the only node with running text stays in any case.  Blocks are joined by
     two line breaks, white space inside a block is one blank, character references
     are decoded.
 
@@ -183,6 +194,10 @@ def main_text(pages: DataFrame, least: float = 0.3, least_pages: int = 10) -> Da
                 known = dict(known or ())
                 has_content = any(f">{CONTENT_SIGN}" in p for p in paths)
                 keep = [importance(p, known, has_content) >= least for p in paths]
+                if not has_content:
+                    running = {n for n, text in blocks if len(text) >= RUNNING and f">{CHROME_SIGN}" not in paths[n]}
+                    if len(running) == 1:
+                        keep[running.pop()] = True
                 texts.append("\n\n".join(text for node, text in blocks if keep[node]))
             yield {"page_id": b["page_id"], "url": b["url"], "text": texts, "n_chars": [len(t) for t in texts]}
 
