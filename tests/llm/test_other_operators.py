@@ -28,6 +28,13 @@ def test_urls_by_rule_and_by_link(spark):
     assert judge_urls(pages.limit(0), RULES).count() == 0
 
 
+def test_distrust_reaches_the_end_of_a_long_chain(spark):
+    hosts = ["bad.org", *(f"h{i}.net" for i in range(14))]
+    rows = [(i, f"http://{host}/", f'<a href="http://{hosts[i - 1]}/">x</a>' if i else "") for i, host in enumerate(hosts)]
+    got = judge_urls(spark.createDataFrame(rows, "page_id long, url string, html string"), RULES).collect()
+    assert {r["verdict"] for r in got} == {"block"} and len(got) == 15
+
+
 def test_main_text(spark):
     page = """<html><head><title>T</title><script>"</p>"</script></head><body><header>Top</header><nav><a>Menu</a></nav>
       <div class="cookie-notice">We use</div><article><header><h1>A &amp; B</h1></header><p>One<br>two <b>th</b>ree<p>1 &lt; 2

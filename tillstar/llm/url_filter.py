@@ -45,13 +45,14 @@ def longest_rule(host: Column, path: Column, rules: Sequence[tuple[str, str, str
     return found
 
 
-def spread_trust(edges: DataFrame, seeds: DataFrame, damping: float = 0.6, steps: int = 12) -> DataFrame:
+def spread_trust(edges: DataFrame, seeds: DataFrame, damping: float = 0.6, change: float = 1e-6) -> DataFrame:
     """Personalised PageRank over ``edges`` (source, target, weight) from
     ``seeds`` (host, trust, distrust); distrust runs over reversed edges.
 
-    The result (host, trust, distrust) differs from the fixed point by less
-    than ``damping ** steps`` in total, about 0.002 by default.  Mass at a host
-    without links is not passed on.
+    Scores only grow from step to step.  The spread goes on until four steps
+    reach no new host and raise no score by more than ``change`` of itself, as a
+    verdict depends on the ratio of two scores, however small they are.  Mass at
+    a host without links is not passed on.  Returns host, trust and distrust.
     """
     ways = edges.select(F.lit("trust").alias("kind"), F.col("source").alias("host"), F.col("target").alias("to"), "weight")
     ways = ways.unionByName(
@@ -66,11 +67,15 @@ def spread_trust(edges: DataFrame, seeds: DataFrame, damping: float = 0.6, steps
         .select("kind", "host", (F.col("score") / F.col("total") * (1 - damping)).alias("score"))
     )
     score = start
-    for step in range(steps):
-        moved = score.join(ways, ["kind", "host"]).select("kind", F.col("to").alias("host"), (F.col("score") * F.col("share") * damping).alias("score"))
-        score = start.unionByName(moved).groupBy("kind", "host").agg(F.sum("score").alias("score"))
-        if step % 4 == 3:
-            score = frozen(score)
+    while True:
+        before = score.withColumnRenamed("score", "before")
+        for _ in range(4):
+            moved = score.join(ways, ["kind", "host"]).select("kind", F.col("to").alias("host"), (F.col("score") * F.col("share") * damping).alias("score"))
+            score = start.unionByName(moved).groupBy("kind", "host").agg(F.sum("score").alias("score"))
+        score = frozen(score)
+        grown = F.col("before").isNull() | (F.col("score") > F.col("before") * (1 + change))
+        if score.join(before, ["kind", "host"], "left").where(grown).isEmpty():
+            break
     side = lambda kind: F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("score"))), F.lit(0.0)).alias(kind)
     return score.groupBy("host").agg(side("trust"), side("distrust"))
 
