@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import bpe, chat, exact_dedup, main_text, near_dedup, packing, repeats, toxicity, url_filter, vector_search
+from . import (
+    bpe, chat, exact_dedup, main_text, near_dedup, packing, repeats, toxicity, url_filter, vector_search, word_repeats,
+)
 
 #: Verdict, host and path prefix of the url rules.
 URL_RULES = [
@@ -89,3 +91,8 @@ def find_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def remove_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the passages that occur elsewhere."""
     return repeats.without_repeats(read_table(spark, folder, "documents"))
+
+
+def remove_earlier_words(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the 13-word windows that an earlier one holds."""
+    return word_repeats.without_earlier_words(read_table(spark, folder, "documents"))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType, _parse_datatype_string
 
-from ..session import checkpoint_root
+from ..session import checkpoint_root, scratch_path
 
 #: A batch of texts is worked on in slices of about this many characters.
 SLICE_CHARS = 8_000_000
@@ -59,3 +59,11 @@ def frozen(df: DataFrame) -> DataFrame:
     uses neither recompute it nor depend on the executors that made it."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as a table in the shared folder.  Unlike a checkpoint
+    it is compressed, and Spark knows its size when it plans a join."""
+    at = scratch_path(df.sparkSession, name)
+    df.write.parquet(at)
+    return df.sparkSession.read.parquet(at)
