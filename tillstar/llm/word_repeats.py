@@ -6,9 +6,10 @@ by a prefix, and a suffix tree of each group shows which of them share a window:
 
 1. Each window is known by its anchor, the ``prefix`` words in it whose hash is
    smallest.  Equal windows have equal anchors, and neighbours mostly share theirs, so
-   one row stands for some five windows.  Anchors that occur once are done.
-2. The suffixes at the other anchors are fetched.  An anchor with more than
-   ``group`` rows is too large for one tree; there the prefix is the whole window.
+   one row, a region, stands for some five windows.  Anchors with more than ``group``
+   regions are too large for one tree; there the prefix is the whole window.
+2. Regions whose anchor occurs once are done.  Of equal regions, all but that of the
+   smallest id are repeated.  Only what is left is fetched from the texts.
 3. Trees are built from the top down: a node's suffixes are split by their next word,
    and nodes with one suffix are dropped.  What is left after ``width`` words are the
    deep nodes, the repeats; all their suffixes but those of the smallest id go.
@@ -22,7 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .near_dedup import mixed
@@ -30,6 +31,8 @@ from .tasks import map_rows, text_slices
 
 #: Rows of several groups that are worked on together.
 CHUNK = 20_000
+#: Anchors that the sketch of frequent ones keeps; it finds all that have over 1 / (0.75 * COUNTED) of the regions.
+COUNTED = 100_000
 DOCUMENT = ["_order", "_text"]
 
 
@@ -69,22 +72,61 @@ def anchors(words: np.ndarray, lengths: np.ndarray, width: int, prefix: int) ->
     return grams[at[first]], starts[first], starts[last]
 
 
-def scan(texts: DataFrame, width: int, prefix: int) -> DataFrame:
-    """All anchors with their document and place: eight windows at most, so the
-    first window and the number of further ones fit into one value."""
+def _slices(b: dict, width: int, prefix: int) -> Iterator[tuple]:
+    """Words, first word and anchors of the documents of a batch, some at a time."""
+    split = [(t or "").encode() for t in b["text"]]
+    for start, stop in text_slices(split):
+        parts = [t.split() for t in split[start:stop]]
+        lengths = np.fromiter(map(len, parts), np.int64, len(parts))
+        words = hashed([w for p in parts for w in p])
+        yield slice(start, stop), words, np.cumsum(lengths) - lengths, anchors(words, lengths, width, prefix)
+
+
+def large_anchors(texts: DataFrame, width: int, prefix: int, group: int) -> np.ndarray:
+    """Keys of anchors with more than ``group`` regions, ``COUNTED`` at most."""
+    keys = map_rows(texts.select("text"), lambda batches: (
+        {"key": found[0].view(np.int64)} for b in batches for *_, found in _slices(b, width, prefix)), "key long")
+    # Sketches of many tasks are merged in two steps, so that no task reads them all.
+    some = keys.groupBy((F.spark_partition_id() % 200).alias("part")).agg(
+        F.expr(f"approx_top_k_accumulate(key, {COUNTED})").alias("sketch"))
+    estimate = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {COUNTED}), {COUNTED // 10})")
+    top = some.groupBy(F.lit("").alias("all")).agg(estimate.alias("top")).first()  # grouped, as sketches of nothing can't be combined
+    return np.array([t["item"] for t in (top["top"] if top else []) if t["count"] > group], np.int64)
+
+
+def regions(texts: DataFrame, width: int, prefix: int, large: np.ndarray) -> DataFrame:
+    """All regions with their document and place (``width`` times the first window,
+    and the number of further ones).  ``around`` is a digest of all their words.
+
+    Where a smaller id has the same region in the same batch, the row is ``known`` to
+    be repeated; such rows are spread, so that a common passage does not meet in one task.
+    """
     def work(batches: Iterator[dict]) -> Iterator[dict]:
         for b in batches:
-            split = [(t or "").encode() for t in b["text"]]
-            for start, stop in text_slices(split):
-                parts = [t.split() for t in split[start:stop]]
-                lengths = np.fromiter(map(len, parts), np.int64, len(parts))
-                key, first, last = anchors(hashed([w for p in parts for w in p]), lengths, width, prefix)
-                before = np.cumsum(lengths) - lengths
+            for part, words, before, (key, first, last) in _slices(b, width, prefix):
+                key = key.view(np.int64)
+                split = np.isin(key, large)
+                again = np.repeat(np.arange(len(key)), np.where(split, last - first + 1, 1))
+                nth = np.arange(len(again)) - np.searchsorted(again, again)
+                split = split[again]
+                first, last = first[again] + nth, np.where(split, first[again] + nth, last[again])
+                whole = chained(words, first, width)
+                around = mixed(whole + mixed(chained(words, last, width) + (last - first).astype(np.uint64)))
+                key = np.where(split, whole.view(np.int64), key[again])
                 doc = np.searchsorted(before, first, "right") - 1
-                rows = {c: np.array(b[c][start:stop], np.int64)[doc] for c in DOCUMENT}
-                yield rows | {"key": key.view(np.int64), "place": (first - before[doc]) * width + last - first}
+                order, text = (np.array(b[c][part], np.int64)[doc] for c in DOCUMENT)
 
-    return map_rows(texts.select(*DOCUMENT, "text"), work, "_order long, _text long, key long, place long")
+                same = mixed(around + key.view(np.uint64))
+                by = np.lexsort((order, same))
+                head = np.flatnonzero(np.diff(same[by], prepend=~same[by[:1]]))
+                known = np.zeros(len(by), bool)
+                known[by] = order[by] > np.repeat(order[by[head]], np.diff(np.append(head, len(by))))
+                key = np.where(known, mixed(text.view(np.uint64) + first.astype(np.uint64)).view(np.int64), key)
+                yield {"_order": order, "_text": text, "key": key, "around": around.view(np.int64),
+                       "place": (first - before[doc]) * width + last - first, "known": known}
+
+    return map_rows(texts.select(*DOCUMENT, "text"), work,
+                    "_order long, _text long, key long, around long, place long, known boolean")
 
 
 def deep_nodes(group: np.ndarray, words: np.ndarray, starts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -101,97 +143,72 @@ def deep_nodes(group: np.ndarray, words: np.ndarray, starts: np.ndarray, width:
 
 
 def _fetched(batches: Iterator[dict], width: int) -> Iterator[dict]:
-    """The suffixes asked for: words for the trees of small groups; for large groups
-    one row for each different window, which is now the prefix."""
+    """The words of the regions that trees must compare, and one row for each
+    document with the places that are known to be repeated."""
+    columns = ("key", *DOCUMENT, "words", "places")
     for b in batches:
-        small: dict[str, list] = {c: [] for c in ("key", *DOCUMENT, "first", "more", "words")}
-        keys, orders, docs, firsts = [], [], [], []
+        rows = []
         for order, doc, text, asked in zip(b["_order"], b["_text"], b["text"], b["asked"]):
-            words = text.encode().split()
-            for a in asked:
-                first, more = divmod(a["place"], width)
-                part = words[first:first + more + width]
-                if not a["large"]:
-                    for c, v in zip(small, (a["key"], order, doc, first, more, b" ".join(part))):
-                        small[c].append(v)
-                else:
-                    digests = chained(hashed(part), np.arange(more + 1), width)
-                    keys.append(digests.view(np.int64))
-                    firsts.append(np.arange(first, first + more + 1))
-                    orders.append(np.full(more + 1, order))
-                    docs.append(np.full(more + 1, doc))
-        n = len(small["key"])
-        if n:
-            yield small | {"known": [False] * n}
-        if keys:
-            keys, orders, docs, firsts = map(np.concatenate, (keys, orders, docs, firsts))
-            by = np.lexsort((orders, keys))
-            keys, orders, docs, firsts = keys[by], orders[by], docs[by], firsts[by]
-            head = np.flatnonzero(np.diff(keys, prepend=keys[0] - 1 if keys[0] > -2**63 else keys[0] + 1))
-            size = np.diff(np.append(head, len(keys)))
-            # A smaller id in this batch is enough to know that a row goes; those rows are spread over tasks.
-            known = orders > np.repeat(orders[head], size)
-            keys = np.where(known, mixed((keys + firsts + docs).view(np.uint64)).view(np.int64), keys)
-            yield {"key": keys, "_order": orders, "_text": docs, "first": firsts, "more": np.zeros(len(keys), np.int64),
-                   "words": [None] * len(keys), "known": known}
+            known = [a["place"] for a in asked if a["known"]]
+            if known:
+                rows.append((doc, order, doc, None, known))
+            if len(known) < len(asked):
+                words = text.encode().split()
+                for a in asked:
+                    if not a["known"]:
+                        first, more = divmod(a["place"], width)
+                        rows.append((a["key"], order, doc, b" ".join(words[first:first + more + width]), [a["place"]]))
+        yield dict(zip(columns, zip(*rows)))
 
 
 def _compared(batches: Iterator[dict], width: int) -> Iterator[dict]:
-    """Places of repeated windows, from rows sorted by key and id."""
-    def trees(held: dict[str, list]) -> dict[str, np.ndarray]:
-        parts = [w.split() for w in held["words"]]
+    """Places of repeated windows, from rows sorted by key."""
+    columns = (*DOCUMENT, "places")
+
+    def trees(rows: list[tuple]) -> dict[str, list]:
+        key, order, doc, words, places = zip(*rows)
+        parts = [w.split() for w in words]
         lengths = np.fromiter(map(len, parts), np.int64, len(parts))
         words = hashed([w for p in parts for w in p])
         starts = windows(words, lengths, width)
         before = np.cumsum(lengths) - lengths
         row = np.searchsorted(before, starts, "right") - 1
-        order = np.array(held["_order"], np.int64)
-        found, node = deep_nodes(np.array(held["key"], np.int64)[row], words, starts, width)
+        found, node = deep_nodes(np.array(key, np.int64)[row], words, starts, width)
+        order = np.array(order, np.int64)
         least = np.full(int(node.max(initial=-1)) + 1, np.iinfo(np.int64).max)
         np.minimum.at(least, node, order[row[found]])
         found = found[order[row[found]] > least[node]]
         own = row[found]
-        return {"_order": order[own], "_text": np.array(held["_text"], np.int64)[own],
-                "first": np.array(held["first"], np.int64)[own] + starts[found] - before[own]}
+        first = np.array([p[0] // width for p in places], np.int64)[own] + starts[found] - before[own]
+        return {"_order": order[own], "_text": np.array(doc, np.int64)[own], "places": (first * width)[:, None].tolist()}
 
-    held: dict[str, list] = {}
-    now, least = None, 0
+    held: list[tuple] = []
     for b in batches:
-        late: dict[str, list] = {"_order": [], "_text": [], "first": []}
-        keep = []
-        for i, (key, order, words, known) in enumerate(zip(b["key"], b["_order"], b["words"], b["known"])):
-            if words is not None:
-                keep.append(i)
-                continue
-            if not known and key != now:  # ids ascend within a key
-                now, least = key, order
-            if known or order > least:
-                for c in late:
-                    late[c].append(b[c][i])
-        if late["first"]:
-            yield late
-        if not keep:
-            continue
-        held = {c: held.get(c, []) + [v[i] for i in keep] for c, v in b.items()}
-        edges = np.flatnonzero(np.diff(np.array(held["key"], np.int64))) + 1
+        rows = list(zip(*(b[c] for c in ("key", *DOCUMENT, "words", "places"))))
+        known = [(r[1], r[2], r[4]) for r in rows if r[3] is None]
+        if known:
+            yield dict(zip(columns, zip(*known)))
+        held += [r for r in rows if r[3] is not None]
         start = 0
-        while len(more := edges[edges >= start + CHUNK]):  # whole groups only
-            yield trees({c: v[start:int(more[0])] for c, v in held.items()})
-            start = int(more[0])
-        held = {c: v[start:] for c, v in held.items()}
-    if held.get("key"):
+        for i in range(CHUNK, len(held)):
+            if i - start >= CHUNK and held[i][0] != held[i - 1][0]:  # whole groups only
+                yield trees(held[start:i])
+                start = i
+        held = held[start:]
+    if held:
         yield trees(held)
 
 
-def _cut(texts: pd.Series, firsts: pd.Series, width: int, with_text: bool) -> pd.DataFrame:
+def _cut(texts: pd.Series, places: pd.Series, width: int, with_text: bool) -> pd.DataFrame:
+    """Texts without the windows at the given places."""
     rows = []
-    for text, first in zip(texts, firsts):
+    for text, place in zip(texts, places):
         words = (text or "").encode().split()
         n = len(words)
-        if first is not None:
+        if place is not None:
             gone = np.zeros(n + 1, np.int64)
-            np.add.at(gone, first, 1)
-            np.add.at(gone, np.minimum(first + width, n), -1)
+            np.add.at(gone, place // width, 1)
+            np.add.at(gone, place // width + place % width + width, -1)
             words = [w for w, g in zip(words, np.cumsum(gone).tolist()) if not g]
         kept = b" ".join(words)
         rows.append((n, n - len(words), hashlib.sha256(kept).hexdigest(), kept.decode() if with_text else None))
@@ -211,17 +228,19 @@ def without_earlier_words(docs: DataFrame, id_col: str = "doc_id", text_col: str
     order = F.coalesce(F.col(id_col).cast("long"), F.lit(2**63 - 1))
     texts = docs.select(F.col(id_col).alias("_id"), order.alias("_order"), F.xxhash64(F.col(id_col), F.col(text_col)).alias("_text"),
                         F.col(text_col).alias("text"))
-    found = scan(texts, width, prefix)
-    shared = found.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    asked = found.join(shared, "key").groupBy(*DOCUMENT).agg(
-        F.collect_set(F.struct("key", "place", (F.col("n") > group).alias("large"))).alias("asked"))
+    found = regions(texts, width, prefix, large_anchors(texts, width, prefix, group))
+    equal, anchor = Window.partitionBy("key", "around"), Window.partitionBy("key")
+    found = found.repartition("key").withColumn("known", F.col("known") | (F.col("_order") > F.min("_order").over(equal)))
+    found = found.withColumn("alone", F.min("around").over(anchor) == F.max("around").over(anchor)).where("known or not alone")
+    asked = found.groupBy(*DOCUMENT).agg(F.collect_list(
+        F.struct(F.when(~F.col("known"), F.col("key")).alias("key"), "place", "known")).alias("asked"))
     # The texts are dealt by document once; fetching and cutting both read that.
     parts = map_rows(texts.join(asked, DOCUMENT), lambda b: _fetched(b, width),
-                     "key long, _order long, _text long, first long, more long, words binary, known boolean")
-    sorted_parts = parts.repartition("key").sortWithinPartitions("key", "_order")
-    repeated = map_rows(sorted_parts, lambda b: _compared(b, width), "_order long, _text long, first long")
-    repeated = repeated.groupBy(*DOCUMENT).agg(F.collect_set("first").alias("firsts"))
-    cut = F.pandas_udf(lambda text, firsts: _cut(text, firsts, width, with_text),
+                     "key long, _order long, _text long, words binary, places array<long>")
+    repeated = map_rows(parts.repartition("key").sortWithinPartitions("key"), lambda b: _compared(b, width),
+                        "_order long, _text long, places array<long>")
+    repeated = repeated.groupBy(*DOCUMENT).agg(F.flatten(F.collect_list("places")).alias("places"))
+    cut = F.pandas_udf(lambda text, places: _cut(text, places, width, with_text),
                        "n_words long, n_removed long, kept_sha256 string, text string")
-    out = texts.join(repeated, DOCUMENT, "left").select(F.col("_id").alias(id_col), cut("text", "firsts").alias("_cut"))
+    out = texts.join(repeated, DOCUMENT, "left").select(F.col("_id").alias(id_col), cut("text", "places").alias("_cut"))
     return out.select(id_col, "_cut.n_words", "_cut.n_removed", "_cut.kept_sha256", *(["_cut.text"] if with_text else []))
