@@ -6,6 +6,7 @@ import os
 
 from tillstar import jobs
 from tillstar.operators.kpi import RU_LABELS
+from tillstar.sources import versions
 from tillstar.sources.workbooks import read_workbooks, sample_per_source
 
 from .helpers import line, raw_lines
@@ -69,7 +70,7 @@ def test_run_all_keeps_a_built_warehouse(spark, tiny, workdir):
     first = jobs.run_all(spark, tiny, location=f"{workdir}/wh")
     rows = sorted(first.collect())
     assert tuple(r.label for r in rows) == RU_LABELS
-    fact = f"{workdir}/wh/fact_sales.parquet"
+    fact = f"{versions.current(spark, f'{workdir}/wh').folder(f'{workdir}/wh', 'fact_sales')}/fact_sales.parquet"
     before = sorted(os.listdir(fact)), os.path.getmtime(fact)
     assert sorted(jobs.run_all(spark, tiny, location=f"{workdir}/wh").collect()) == rows
     assert (sorted(os.listdir(fact)), os.path.getmtime(fact)) == before

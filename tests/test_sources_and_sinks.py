@@ -8,6 +8,10 @@ import os
 import zipfile
 from decimal import Decimal
 
+import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
+
 from tillstar.operators import kpi, quality
 from tillstar.schemas import RAW_LINES
 from tillstar.sources import files, jdbc
@@ -172,3 +176,22 @@ def test_workbook_row_numbers_follow_each_sheet(spark, workdir):
     assert sorted((r.invoice, r._row_number) for r in out.collect()) == [(str(i), i + 1) for i in range(5)]
     first = sample_per_source(out, 2, order_col="_row_number")
     assert sorted(r.invoice for r in first.collect()) == ["0", "1"]
+
+
+def test_broken_database_load_keeps_the_old_rows(spark, workdir):
+    url, driver = f"jdbc:derby:{os.path.join(workdir, 'db2')};create=true", "org.apache.derby.jdbc.EmbeddedDriver"
+    rows = spark.range(2000).selectExpr("id", "id % 7 AS kind", "CAST(id AS string) AS note")
+    jdbc.write_jdbc(rows.limit(50), url, "lines", driver=driver)
+    count = lambda: jdbc.read_jdbc(spark, url, "SELECT COUNT(*) AS n FROM lines", driver).first()[0]
+    # Made to fail at the last row, when most others are written.
+    broken = rows.withColumn("kind", F.when(F.col("id") == 1999, F.raise_error(F.lit("made-up fault")).cast("long")).otherwise(F.col("kind")))
+    for mode in ("overwrite", "append"):
+        with pytest.raises(PySparkException):
+            jdbc.write_jdbc(broken, url, "lines", mode, batch_size=100, driver=driver)
+        assert count() == 50
+    jdbc.write_jdbc(rows, url, "lines", "append", driver=driver)
+    assert count() == 2050
+    jdbc.write_jdbc(rows, url, "lines", driver=driver)
+    assert count() == 2000
+    own = jdbc.read_jdbc(spark, url, "SELECT COUNT(*) AS n FROM sys.systables WHERE tabletype = 'T'", driver)
+    assert own.first()[0] == 1

@@ -13,7 +13,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .operators import approx, baskets, clean, customers, history, geography, kpi, marts, products, quality, slices, staging
+from .operators import (
+    approx, baskets, clean, customers, forecast, geography, history, kpi, marts, products, quality, slices, staging,
+)
 from .operators.clean import clean_sales as _clean_sales
 from .operators.dimensions import dim_country, dim_customer, dim_date, dim_product
 from .plans import reports, star as star_plans, variants, warehouse
@@ -190,6 +192,11 @@ def run_all(spark: SparkSession, folder: str, reload: bool = False, location: st
     return reports.headline_results(spark, warehouse.read_warehouse(spark, location), f"{location}/results")
 
 
+def forecast_demand(spark: SparkSession, folder: str, horizon: int = 3) -> DataFrame:
+    """Units per product in coming months, with forecasts of known months to judge them by."""
+    return forecast.forecast_demand(_star(spark, folder), horizon)
+
+
 def publish_marts(spark: SparkSession, folder: str) -> DataFrame:
     """Register the star and mart views; their row counts."""
     return warehouse.publish_marts(spark, _star(spark, folder))
