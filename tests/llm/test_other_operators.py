@@ -69,6 +69,26 @@ def test_copies_of_a_page_are_no_template(spark):
     assert texts_of(spark, [page(i, copied, f"Day {i}") for i in range(12)]) == [f"{copied}\n\nDay {i}" for i in range(12)]
 
 
+def test_names_never_remove_what_holds_the_article(spark):
+    pages = [
+        '<article class="post comment-open"><p>Story</p></article>',
+        '<main class="search-page"><h1>Story</h1></main><footer>x</footer>',
+        '<div class="layout has-sidebar"><article>Story</article><div class=sidebar><article>Teaser</article></div></div>',
+        '<form id=page><nav>Menu</nav><article>Story<form>Mail</form></article></form>',
+        '<article>Story</article><div class=comments><article class=comment>First!</article></div>',
+        '<article><p title="a"b">Story</p></article>', "<article><p title='>' class=x'y>Story</p></article>",
+        f'<form id=page><div class=menu>Menu</div><div class=text>{"Story " * 20}</div></form>',
+        "<nav>Only a menu</nav>",
+    ]
+    assert texts_of(spark, pages) == ["Story"] * 7 + [("Story " * 20).strip(), ""]
+
+
+def test_the_tree_finds_templates_that_no_name_gives_away(spark):
+    page = "<article><p>Story {0}</p><div class=box>Follow us</div><div class=more>Part {0}</div></article>".format
+    assert texts_of(spark, [page(i) for i in range(12)]) == [f"Story {i}\n\nPart {i}" for i in range(12)]
+    assert texts_of(spark, [page(1)]) == ["Story 1\n\nFollow us\n\nPart 1"]  # one page alone shows no template
+
+
 def test_vectors(spark):
     x = np.random.default_rng(3).normal(size=(300, 7)).round(2)
     rows = [(i, v.tolist()) for i, v in enumerate(x)] + [(300, None), (301, [float("nan")] * 7), (302, x[0].tolist()), (0, x[0].tolist())]

@@ -23,7 +23,9 @@ from ..session import scratch_path
 from .tasks import map_rows
 from .url_filter import url_host
 
-TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)""", re.S)
+#: Comments, tags and declarations.  A quote counts only where a value starts, so a stray one doesn't hide the end of its tag.
+TOKEN = re.compile(
+    r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*+(?:"[^"]*"|'[^']*')|[^>])*+)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)""", re.S)
 NAMED = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.I)
 #: Elements whose inside is no markup and never text of the page.
 RAW = frozenset("script style title textarea noscript template iframe svg select button object".split())
@@ -43,7 +45,8 @@ CHROME_WORDS = frozenset(
     " cookie cookies disqus footer gdpr header menu modal nav navbar navigation newsletter notice notices pagination popup"
     " promo promoted promotion related search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
-CONTENT_SIGN, CHROME_SIGN, NO_SIGN = "+", "-", "?"
+#: A doubtful node is content by its tag, but not by its name.
+CONTENT_SIGN, DOUBTFUL_SIGN, CHROME_SIGN, NO_SIGN = "+", "~", "-", "?"
 #: Characters from which on a block is running text.
 RUNNING = 100
 
@@ -53,7 +56,7 @@ def page_blocks(source: str) -> tuple[list[str], list[tuple[int, str]]]:
     each with the number of the node that holds it.
 
     A path lists the containers from the outside in, each as a sign (``+``
-    content, ``-`` around the content, ``?`` unknown), the tag and its class.
+    content, ``-`` around the content, ``~`` either, ``?`` unknown), the tag and its class.
     Unclosed and stray tags are tolerated.
     """
     paths, numbers = ["?page"], {"?page": 0}
@@ -89,13 +92,13 @@ def page_blocks(source: str) -> tuple[list[str], list[tuple[int, str]]]:
         if not closing:
             named = re.findall(r"[a-z0-9_-]+", " ".join(v for m in NAMED.findall(rest) for v in m).lower())
             words_named = {w for name in named for w in re.split(r"[^a-z]+", name)}
-            inside = any(paths[n].rpartition(">")[2][0] == CONTENT_SIGN for _, n in stack)
+            inside = any(paths[n].rpartition(">")[2][0] in (CONTENT_SIGN, DOUBTFUL_SIGN) for _, n in stack)
             if inside:  # an article may have a header of its own
                 words_named.discard("header")
-            if tag in CHROME or tag == "header" and not inside or CHROME_WORDS & words_named:
-                sign = CHROME_SIGN
+            if tag in CONTENT:
+                sign = DOUBTFUL_SIGN if CHROME_WORDS & words_named else CONTENT_SIGN
             else:
-                sign = CONTENT_SIGN if tag in CONTENT else NO_SIGN
+                sign = CHROME_SIGN if tag in CHROME or tag == "header" and not inside or CHROME_WORDS & words_named else NO_SIGN
             path = f"{paths[node]}>{sign}{tag}.{'.'.join(sorted(named))}"
             if path not in numbers:
                 numbers[path] = len(paths)
@@ -110,6 +113,32 @@ def page_blocks(source: str) -> tuple[list[str], list[tuple[int, str]]]:
     return paths, blocks
 
 
+def _innermost(signs: str) -> int:
+    """Place of the innermost content node on a path, -1 without one."""
+    return max(signs.rfind(CONTENT_SIGN), signs.rfind(DOUBTFUL_SIGN))
+
+
+def around_content(paths: list[str], blocks: list[tuple[int, str]]) -> list[bool]:
+    """Which nodes of a page are parts around its content.
+
+    Names are weak evidence: what holds the content is not around it, whatever it is
+    called.  So the content nodes with the fewest doubts on their way are the content
+    of the page, also in a form or a layout with a sidebar; those with more doubts,
+    such as comments or teasers, are not.  A page without content nodes whose whole text
+    is in such a part has its content in the unnamed nodes there, if they hold running text.
+    """
+    signs = ["".join(node[0] for node in path.split(">")) for path in paths]
+    doubts = [sum(map(s[:_innermost(s) + 1 or None].count, (CHROME_SIGN, DOUBTFUL_SIGN))) for s in signs]
+    content = [d for s, d in zip(signs, doubts) if _innermost(s) >= 0]
+    if content:
+        return [CHROME_SIGN in s if _innermost(s) < 0 else d > min(content) or CHROME_SIGN in s[_innermost(s) + 1:]
+                for s, d in zip(signs, doubts)]
+    least = 0
+    if all(doubts[n] for n, _ in blocks):
+        least = min((doubts[n] for n, text in blocks if len(text) >= RUNNING and signs[n][-1] != CHROME_SIGN), default=0)
+    return [d > least for d in doubts]
+
+
 def style_tree(pages: DataFrame) -> DataFrame:
     """Importance of the nodes whose markup says nothing, per host.
 
@@ -124,10 +153,11 @@ def style_tree(pages: DataFrame) -> DataFrame:
             rows = []
             for host, source in zip(b["host"], b["html"]):
                 paths, blocks = page_blocks(source or "")
+                around = around_content(paths, blocks)
                 content: dict[int, int] = {}
                 page = hashlib.blake2b(digest_size=8)
                 for node, text in blocks:
-                    if f">{CHROME_SIGN}" not in paths[node]:  # never kept, whatever its entropy
+                    if not around[node]:  # never kept, whatever its entropy
                         content[node] = zlib.crc32(text.encode(), content.get(node, 0))
                         page.update(f"{paths[node]}\n{text}\n".encode())
                 digest = int.from_bytes(page.digest(), "big", signed=True)
@@ -142,7 +172,7 @@ def style_tree(pages: DataFrame) -> DataFrame:
         1 - F.col("s") / (F.col("pages") * F.log("pages"))).alias("importance"))
 
 
-def importance(path: str, tree: dict[str, float], has_content: bool) -> float:
+def importance(path: str, tree: dict[str, float], has_content: bool, around: bool) -> float:
     """Importance of the text directly in a node, from its markup and the
     entropy of that text on the host.
 
@@ -154,15 +184,14 @@ def importance(path: str, tree: dict[str, float], has_content: bool) -> float:
     """
     entropy = tree.get(path, 1.0)
     nodes = path.split(">")
-    signs = [node[0] for node in nodes]
-    if CHROME_SIGN in signs:
+    innermost = _innermost("".join(node[0] for node in nodes))
+    if around:
         return 0.2 * entropy
-    if CONTENT_SIGN not in signs:
+    if innermost < 0:
         return 0.2 * entropy if has_content else entropy
-    if signs[-1] == CONTENT_SIGN:
+    if innermost == len(nodes) - 1:
         return 0.5 + 0.5 * entropy
-    innermost = len(signs) - signs[::-1].index(CONTENT_SIGN)
-    outer = tree.get(">".join(nodes[:innermost]), 1.0)
+    outer = tree.get(">".join(nodes[:innermost + 1]), 1.0)
     return min(1.0, entropy / outer) if outer else 1.0
 
 
@@ -192,10 +221,11 @@ def main_text(pages: DataFrame, least: float = 0.3, least_pages: int = 10) -> Da
             for source, known in zip(b["html"], b["tree"]):
                 paths, blocks = page_blocks(source or "")
                 known = dict(known or ())
-                has_content = any(f">{CONTENT_SIGN}" in p for p in paths)
-                keep = [importance(p, known, has_content) >= least for p in paths]
+                around = around_content(paths, blocks)
+                has_content = any(f">{sign}" in p for p in paths for sign in (CONTENT_SIGN, DOUBTFUL_SIGN))
+                keep = [importance(p, known, has_content, a) >= least for p, a in zip(paths, around)]
                 if not has_content:
-                    running = {n for n, text in blocks if len(text) >= RUNNING and f">{CHROME_SIGN}" not in paths[n]}
+                    running = {n for n, text in blocks if len(text) >= RUNNING and not around[n]}
                     if len(running) == 1:
                         keep[running.pop()] = True
                 texts.append("\n\n".join(text for node, text in blocks if keep[node]))
