@@ -133,7 +133,7 @@ def telling_terms(examples: DataFrame, most: int, least_ratio: float = 28.0, lea
 
 
 def toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 4000, most_terms: int = 4096, k: int = 12,
-             no_evidence: float = 1.0, threshold: float = 0.3) -> DataFrame:
+             no_evidence: float = 1.0, threshold: float = 0.3, row_col: str | None = None) -> DataFrame:
     """Scores every row of ``docs`` (doc_id, text) from ``labels`` (doc_id, toxic).
 
     ``per_class`` bounds the labelled examples of each class and
@@ -143,10 +143,12 @@ def toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 4000, most_ter
     Returns doc_id, held_out, score (0 to 1), predicted and evidence (the
     nearest examples with their similarity and label).  Texts without telling
     terms, empty and null ones included, get the score of the prior alone, as
-    does every text when the labels hold only one class.
+    does every text when the labels hold only one class.  ``row_col`` names a number
+    of the row that is returned too, for tables whose ids are null or repeated.
     """
     chosen = sampled_labels(labels, per_class)
-    texts = docs.select(F.col("doc_id").alias("_id"), "text")
+    row = F.col(row_col) if row_col else F.lit(None)
+    texts = docs.select(F.col("doc_id").alias("_id"), "text", row.cast("long").alias("_row"))
     terms = telling_terms(texts.join(F.broadcast(chosen), "_id"), most_terms)  # at most 2 * per_class rows
     counter = share(docs, Terms({t: i for i, t in enumerate(terms)}))
 
@@ -154,9 +156,9 @@ def toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 4000, most_ter
         known = counter()
         for b in batches:
             found = [known.count(t or "") for t in b["text"]]
-            yield {"_id": b["_id"], "terms": [[*c] for c in found], "counts": [[*c.values()] for c in found]}
+            yield {"_id": b["_id"], "_row": b["_row"], "terms": [[*c] for c in found], "counts": [[*c.values()] for c in found]}
 
-    vectors = frozen(map_rows(texts, count, "_id long, terms array<int>, counts array<int>"))
+    vectors = frozen(map_rows(texts, count, "_id long, _row long, terms array<int>, counts array<int>"))
     idf = np.ones(len(terms))
     seen = vectors.select(F.explode("terms").alias("term")).groupBy("term").count().collect()  # most_terms at most
     total = vectors.count()
@@ -184,9 +186,10 @@ def toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 4000, most_ter
                 scores.append(float((votes @ toxic[at] + no_evidence * prior) / (votes.sum() + no_evidence)))
                 evidence.append([{"doc_id": int(i), "similarity": float(s), "toxic": int(y)}
                                  for i, s, y in zip(ids[at], similar, toxic[at])])
-            yield {"_id": b["_id"], "score": scores, "evidence": evidence}
+            yield {"_id": b["_id"], "_row": b["_row"], "score": scores, "evidence": evidence}
 
-    out = map_rows(vectors, score, "_id long, score double, "
+    out = map_rows(vectors, score, "_id long, _row long, score double, "
                                    "evidence array<struct<doc_id: long, similarity: double, toxic: int>>")
     return out.select(F.col("_id").alias("doc_id"), F.coalesce(held_out(F.col("_id")), F.lit(False)).alias("held_out"),
-                      "score", (F.col("score") >= threshold).cast("int").alias("predicted"), "evidence")
+                      "score", (F.col("score") >= threshold).cast("int").alias("predicted"), "evidence",
+                      *([F.col("_row").alias(row_col)] if row_col else []))
