@@ -19,25 +19,33 @@ from tillstar.session import scratch_path
 from tillstar.sources.tables import read_table
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number for each row, as ids may be null or repeated.  The rows
+    come from a stored table, so they have the same number each time they are read."""
+    return docs.withColumn("_row", F.monotonically_increasing_id())
+
+
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` without the ids in ``dropped``; rows with a null id stay."""
-    return docs.join(dropped.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """Numbered ``docs`` without the rows in ``dropped`` and without their numbers."""
+    return docs.join(dropped.select("_row"), "_row", "left_anti").drop("_row")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are not judged toxic."""
-    return _without(docs, toxicity(docs, read_table(spark, sf_dir, "labels")).where("predicted = 1"))
+    docs = _numbered(docs)
+    return _without(docs, toxicity(docs, read_table(spark, sf_dir, "labels"), row_col="_row").where("predicted = 1"))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group with equal text.  Rows repeated under one id
-    share its verdict."""
-    return _without(docs, exact_duplicates(docs).where("not kept"))
+    """One document of each group with equal text, the first in the table."""
+    docs = _numbered(docs)
+    return _without(docs, exact_duplicates(docs, id_col="_row").where("not kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates."""
-    return _without(docs, near_duplicates(docs).where("not kept"))
+    """One document of each group of near duplicates, the first in the table."""
+    docs = _numbered(docs)
+    return _without(docs, near_duplicates(docs, id_col="_row").where("not kept"))
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
