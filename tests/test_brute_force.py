@@ -116,6 +116,7 @@ def test_staging_text_and_hash_equal_python(spark, sf001):
     import math
 
     import pandas as pd
+    import pyarrow.parquet as pq
 
     def num(v):
         if v is None or (isinstance(v, float) and math.isnan(v)):
@@ -123,13 +124,15 @@ def test_staging_text_and_hash_equal_python(spark, sf001):
         return repr(float(v))
 
     raw = pd.read_parquet(f"{sf001}/invoice_lines.parquet").rename(columns={"_source_sheet": "sheet"})
+    # pandas has one value for a missing price and for one that is no number.
+    prices = pq.read_table(f"{sf001}/invoice_lines.parquet", columns=["price"])["price"].to_pylist()
     want = {}
-    for r in raw.itertuples(index=False):
+    for r, price in zip(raw.itertuples(index=False), prices):
         texts = [
             r.invoice, r.stock_code, r.description,
             None if pd.isna(r.quantity) else str(int(r.quantity)),
             None if pd.isna(r.invoice_date) else r.invoice_date.strftime("%Y-%m-%d %H:%M:%S"),
-            num(r.price), num(r.customer_id), r.country,
+            "nan" if price is not None and math.isnan(price) else num(price), num(r.customer_id), r.country,
         ]
         texts = [None if (t is None or (isinstance(t, float) and math.isnan(t))) else t for t in texts]
         digest = hashlib.sha1("|".join(t or "" for t in texts).encode("utf-8")).hexdigest()
