@@ -5,8 +5,8 @@ import pytest
 
 from tillstar import jobs
 from tillstar.operators import (
-    baskets_sql, clean_sql, customers_sql, geography_sql, history_sql, kpi_sql, marts_sql, products_sql, quality_sql, slices_sql,
-    staging_sql,
+    baskets_sql, clean_sql, customers_sql, geography_sql, history_sql, kpi_sql, marts_sql, products_sql, quality_sql,
+    segment_history_sql, slices_sql, staging_sql,
 )
 
 from .oracle import diff
@@ -56,6 +56,8 @@ CASES = {
     "home_market_share": (jobs.home_market_share, geography_sql.HOME_MARKET_SHARE_SQL),
     "rfm_scores": (jobs.rfm_scores, customers_sql.RFM_SCORES_SQL),
     "rfm_segments": (jobs.rfm_segments, customers_sql.RFM_SEGMENTS_SQL),
+    "segment_history": (jobs.segment_history, segment_history_sql.SEGMENT_HISTORY_SQL),
+    "restated_months": (jobs.restated_months, staging_sql.RESTATED_MONTHS_SQL),
     "rfm_segment_profile": (jobs.rfm_segment_profile, customers_sql.RFM_SEGMENT_PROFILE_SQL),
     "monetary_quintiles": (jobs.monetary_quintiles, customers_sql.MONETARY_QUINTILES_SQL),
     "cohort_matrix": (jobs.cohort_matrix, customers_sql.COHORT_MATRIX_SQL),

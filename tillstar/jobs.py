@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .operators import (
-    approx, baskets, clean, customers, forecast, geography, history, kpi, marts, products, quality, slices, staging,
+    approx, baskets, clean, customers, forecast, geography, history, kpi, marts, products, quality, restatements, segment_history as segments,
+    slices, staging,
 )
 from .operators.clean import clean_sales as _clean_sales
 from .operators.dimensions import dim_country, dim_customer, dim_date, dim_product
@@ -170,6 +171,11 @@ def star_from_staging(spark: SparkSession, folder: str, location: str | None = N
     return built.star.fact_sales
 
 
+def restated_months(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly figures before and after each load of staging that changed them."""
+    return restatements.restated_months(_stg(spark, folder))
+
+
 def compare_etl_variants(spark: SparkSession, folder: str) -> DataFrame:
     """Star table row counts under both rule profiles."""
     return variants.compare_etl_variants(_raw(spark, folder))
@@ -418,6 +424,11 @@ def rfm_segments(spark: SparkSession, folder: str) -> DataFrame:
     return customers.rfm_segments(customers.rfm_scores(marts.customer_rfm(_star(spark, folder))))
 
 
+def segment_history(spark: SparkSession, folder: str) -> DataFrame:
+    """RFM segment of every customer at the end of each quarter."""
+    return segments.segment_history(_star(spark, folder))
+
+
 def rfm_features(spark: SparkSession, folder: str) -> DataFrame:
     """Standardised log RFM features per customer."""
     return customers.rfm_features(marts.customer_rfm(_star(spark, folder)))

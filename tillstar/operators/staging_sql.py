@@ -83,3 +83,21 @@ SELECT CAST(NULL AS BIGINT) AS sales_key, CAST(strftime(c.invoice_ts, '%Y%m%d')
 FROM c JOIN p ON c.stock_code = p.stock_code JOIN k ON c.country_name = k.country_name
 LEFT JOIN u ON c.customer_id = u.customer_id
 """
+
+RESTATED_MONTHS_SQL = f"""
+WITH loads AS (SELECT loaded_at, ROW_NUMBER() OVER (ORDER BY loaded_at) AS load_no
+               FROM (SELECT DISTINCT _loaded_at AS loaded_at FROM stg_invoice_lines) d
+), c AS (
+  SELECT *, strftime(invoice_ts, '%Y-%m') AS ym, round(CAST(quantity AS DECIMAL(18,0)) * unit_price, 2) AS amount
+  FROM ({CLEAN_STAGING_SQL.replace("SELECT inv AS", "SELECT _loaded_at, inv AS", 1)}) s WHERE stock_code IS NOT NULL
+), m AS (
+  SELECT _loaded_at AS loaded_at, ym, COUNT(*) AS new_lines,
+         COALESCE(SUM(CASE WHEN is_return = 0 THEN amount END), 0) AS revenue,
+         COALESCE(SUM(CASE WHEN is_return = 1 THEN -amount END), 0) AS returns
+  FROM c GROUP BY ALL
+)
+SELECT l.load_no, m.loaded_at, m.ym, m.new_lines,
+       CAST(SUM(revenue) OVER w - revenue AS DECIMAL(22,2)) AS revenue_before, CAST(SUM(revenue) OVER w AS DECIMAL(22,2)) AS revenue_after,
+       CAST(SUM(returns) OVER w - returns AS DECIMAL(22,2)) AS returns_before, CAST(SUM(returns) OVER w AS DECIMAL(22,2)) AS returns_after
+FROM m JOIN loads l ON l.loaded_at = m.loaded_at WINDOW w AS (PARTITION BY m.ym ORDER BY m.loaded_at)
+"""
