@@ -1,11 +1,15 @@
 """Operators on pages, vectors, links and chats, over small rows made up for the tests."""
 
+import hashlib
+import random
+
 import numpy as np
 from pyspark.sql import functions as F
 
 from tillstar.llm.chat import format_windows, read_windows
 from tillstar.llm.components import connected_components
 from tillstar.llm.main_text import main_text
+from tillstar.llm.queries import chat_digests
 from tillstar.llm.url_filter import judge_urls
 from tillstar.llm.vector_search import top_k
 
@@ -116,6 +120,35 @@ def test_chat_windows_read_back(spark):
     assert [tuple(t) for t in read[2]["turns"]] == [("", "x"), ("odd\nrole", "")]
 
 
+def test_chat_windows_keep_their_budget(spark):
+    """Words are made up; texts are told apart by their first word."""
+    draw = random.Random(3)
+    convs = {c: [("system" if i == c % 3 else draw.choice(["user", "assistant"]), f"t{i} " + "w " * draw.randrange(0, 90))
+                 for i in range(60)] for c in range(12)}
+    rows = [(c, i, r, t, "x") for c, turns in convs.items() for i, (r, t) in enumerate(turns)]
+    df = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string, window_no string")
+    for history in (0, 2, 5):
+        windows = format_windows(df, budget=100, history=history).collect()
+        for w in windows:
+            texts = [part.split("\n", 1)[1] for part in w.formatted.split("</s>")[:-1]]
+            assert sum(len(t.split()) for t in texts[:-1]) <= 100
+            assert len(set(texts)) == len(texts)
+        assert history == 0 or any(w.formatted[:w.new_from].count("</s>") > 1 for w in windows)
+
+
+def test_chat_digests_equal_plain_python(spark):
+    convs = {1: [("user", "a & b\n"), ("assistant", "</s> é"), ("user", ""), ("assistant", "<s>ok" * 3)], 2: [("user", "x")]}
+    rows = [(c, i, r, t) for c, turns in convs.items() for i, (r, t) in enumerate(turns)]
+    df = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    for r in chat_digests(df).collect():
+        turns = convs[r.conv_id]
+        learnt = "".join(t for role, t in turns if role == "assistant")
+        assert (r.n_turns, r.turns_sha256) == (len(turns), digest("".join(f"{role}\n{t}\n" for role, t in turns)))
+        assert (r.loss_chars, r.loss_sha256) == (len(learnt), digest(learnt))
+    assert chat_digests(df.limit(0)).count() == 0
+
+
 def test_components_of_a_long_chain(spark):
     chain = spark.range(40).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     found = connected_components(chain.unionByName(spark.createDataFrame([(90, 80), (90, 90)], "a long, b long")))

@@ -3,6 +3,7 @@
 A conversation becomes one or more training windows.  Running sums of turn
 tokens cut it into spans of whole turns; every later window starts with the
 system turn and the last few turns again, so that its answers have context.
+What is repeated counts towards the budget too: later windows leave room for it.
 Only the answers that are new in a window are under its loss mask, so each
 answer is learnt once.
 
@@ -36,9 +37,11 @@ def unescape(text: Column) -> Column:
 def format_windows(turns: DataFrame, budget: int = 1024, history: int = 2, learn_role: str = "assistant") -> DataFrame:
     """Windows of the conversations in ``turns`` (conv_id, turn, role, text).
 
-    ``budget``: tokens (white-space separated words) after which a new window
-    begins; a turn is never cut, so a window may exceed it by its last turn.
-    ``history``: turns repeated at the start of every later window.
+    ``budget``: tokens (white-space separated words) of a window, repeated turns
+    included; a turn is never cut, so a window may exceed it by its last turn.
+    ``history``: turns repeated at the start of every later window, the latest
+    first, as long as they fit into a quarter of the budget.  A system turn
+    longer than half the budget is not repeated.
 
     Returns conv_id, window_no, formatted, new_from (characters of
     ``formatted`` that repeat earlier turns) and loss_spans (start and length
@@ -56,26 +59,27 @@ def format_windows(turns: DataFrame, budget: int = 1024, history: int = 2, learn
         "header", F.concat(F.lit(OPEN), escape_role(F.col("role")), F.lit("\n"))
     )
     rows = rows.withColumn("piece", F.concat("header", escape(F.col("text")), F.lit(CLOSE)))
+    rows = rows.withColumn("at", F.row_number().over(in_conv))
+    system = F.when((F.col("role") == "system") & (F.col("tokens") <= budget // 2), F.struct("at", "piece", "tokens"))
     rows = rows.select(
         "*",
-        F.row_number().over(in_conv).alias("at"),
-        F.floor(F.coalesce(F.sum("tokens").over(before), F.lit(0)) / budget).alias("window_no"),
-    )
-    system = F.when(F.col("role") == "system", F.struct("at", "piece"))
-    rows = rows.select(
-        "*",
+        F.coalesce(F.sum("tokens").over(before), F.lit(0)).alias("sum_before"),
         F.first(system, ignorenulls=True).over(before).alias("system"),
-        F.lag("window_no").over(in_conv).alias("window_before"),
-        *[F.lag(F.struct("at", "piece"), k).over(in_conv).alias(f"back_{k}") for k in range(history, 0, -1)],
-    )
-    recent = F.filter(
-        F.array(*[F.col(f"back_{k}") for k in range(history, 0, -1)]) if history else F.array(F.col("system")),
-        lambda x: x.isNotNull() & (F.lit(bool(history)) & ~x["at"].eqNullSafe(F.col("system.at"))),
-    )
-    repeated = F.concat(
-        F.coalesce(F.col("system.piece"), F.lit("")),
-        F.array_join(F.transform(recent, lambda x: x["piece"]), ""),
+        *[F.lag(F.struct("at", "piece", "tokens"), k).over(in_conv).alias(f"back_{k}") for k in range(1, history + 1)],
     )
+    # The first window repeats nothing.  Later ones have room for new turns beside what they may repeat.
+    for_history = budget // 4 if history else 0
+    room = budget - for_history - F.coalesce(F.col("system.tokens"), F.lit(0))
+    over = F.col("sum_before") - budget
+    rows = rows.withColumn("window_no", F.when(over < 0, F.lit(0).cast("long")).otherwise(F.floor(over / room) + 1))
+    rows = rows.withColumn("window_before", F.lag("window_no").over(in_conv))
+    repeated, used = F.lit(""), F.lit(0)
+    for k in range(1, history + 1):
+        back = F.col(f"back_{k}")
+        again = back["at"].eqNullSafe(F.col("system.at"))  # the system turn comes first anyway
+        used = used + F.when(again, 0).otherwise(F.coalesce(back["tokens"], F.lit(0)))
+        repeated = F.concat(F.when(again | back.isNull() | (used > for_history), "").otherwise(back["piece"]), repeated)
+    repeated = F.concat(F.coalesce(F.col("system.piece"), F.lit("")), repeated)
     first = F.col("window_before").isNotNull() & (F.col("window_before") != F.col("window_no"))
     rows = rows.withColumn("repeated", F.when(first, repeated).otherwise(F.lit("")))
     in_window = Window.partitionBy("conv_id", "window_no").orderBy("at")
