@@ -47,19 +47,21 @@ def staging_star(stg: DataFrame) -> dict[str, DataFrame]:
     return {**dims, "fact_sales": fact, "_clean": clean}
 
 
+def table_counts(star: dict[str, DataFrame]) -> dict[str, int]:
+    """Rows of each table.  The clean lines are released before another star needs the room."""
+    try:
+        return {name: star[name].count() for name in STAR_TABLES}
+    finally:
+        star["_clean"].unpersist()
+
+
 def compare_etl_variants(raw: DataFrame, loaded_at: dt.datetime | None = None) -> DataFrame:
     """Per star table: canonical rows, staging-profile rows and the difference."""
     spark = raw.sparkSession
     stg = stage_rows(raw, loaded_at or dt.datetime(2000, 1, 1))
-    canon, other = canonical_star(raw), staging_star(stg)
-    try:
-        rows = [
-            (name, canon[name].count(), other[name].count())
-            for name in STAR_TABLES
-        ]
-    finally:
-        canon["_clean"].unpersist()
-        other["_clean"].unpersist()
+    canon = table_counts(canonical_star(raw))
+    other = table_counts(staging_star(stg))
+    rows = [(name, canon[name], other[name]) for name in STAR_TABLES]
     df = spark.createDataFrame(rows, "table_name string, canonical_rows long, staging_rows long")
     return df.withColumn("difference", F.col("staging_rows") - F.col("canonical_rows"))
 
