@@ -40,6 +40,15 @@ def test_clean_stream_drops_duplicates_across_batches(spark, workdir):
     assert sorted(got.collect()) == sorted(want.collect())
 
 
+def test_clean_stream_remembers_only_lines_it_keeps(spark, workdir):
+    src = f"{workdir}/in"
+    raw_lines(spark, [line(), line(), line(qty=2), line(qty=0), line(price=0.0)]).coalesce(1).write.parquet(src)
+    query = start_clean_lines(spark, src, f"{workdir}/clean", f"{workdir}/ckpt")
+    query.awaitTermination()
+    assert spark.read.parquet(f"{workdir}/clean").count() == 2
+    assert max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress if p["stateOperators"]) == 2
+
+
 @pytest.mark.parametrize("epoch", [32, 2])
 def test_mart_stream_updates_late_months(spark, workdir, epoch):
     facts = [("2023-01-05", 1, 1, 1, "1", 2, 5.0), ("2023-02-05", -1, 1, 1, "2", 1, 7.0),

@@ -22,8 +22,8 @@ from ..schemas import CLEAN_LINES, RAW_LINES
 def clean_stream(raw: DataFrame) -> DataFrame:
     """Streaming version of the canonical cleaning (same rules, same output)."""
     df = flag_returns(coerce_types(normalize_country(normalize_text(raw))))
-    df = df.withColumn("_line_digest", line_digest()).dropDuplicates(["_line_digest"]).drop("_line_digest")
-    df = filter_valid(df)
+    # Copies are all valid or all not, so the state only needs the lines that are kept.
+    df = filter_valid(df.withColumn("_line_digest", line_digest())).dropDuplicates(["_line_digest"])
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in CLEAN_LINES.fields])
 
 
